@@ -97,3 +97,38 @@ def local_time(ts: str, tz: str) -> str:
 
 
 LAST_DAY = "(SELECT max(date) FROM geo_events)"
+
+
+# Located messages of every day under the original rules: a missing position
+# takes the lowest city ID and equal (day, user, time) collapse to the row
+# nearest its own city (null distance first, NaN last, then lower city ID).
+LOCATED_LITERAL = f"""
+{VALID_CITIES},
+{MESSAGES},
+ranked AS (
+  SELECT m.mid, m.user_id, m.message_ts, m.date, c.city_id, c.city_name, c.timezone,
+         CASE WHEN m.lat IS NOT NULL AND m.lon IS NOT NULL AND NOT isnan(m.lat)
+                   AND NOT isnan(m.lon)
+              THEN {h('m.lat_rad', 'm.lon_rad', 'c.rad_latitude', 'c.rad_longitude')} END AS hh,
+         coalesce(isnan(m.lat) OR isnan(m.lon), false) AS nan_pos
+  FROM msg m CROSS JOIN vc c
+),
+own AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY mid ORDER BY hh NULLS FIRST, city_id) AS rn
+    FROM ranked) WHERE rn = 1
+),
+located_lit AS (
+  SELECT user_id, message_ts, city_name, timezone, city_id, date, 'message' AS event_type
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY date, user_id, message_ts
+              ORDER BY nan_pos, hh NULLS FIRST, city_id) AS rk
+    FROM own) WHERE rk = 1
+)"""
+
+ACTORS = """
+acts AS (
+  SELECT date, event_type,
+         coalesce({user_id}, {reaction_id}) AS user_id
+  FROM geo_events WHERE event_type IN ('reaction', 'subscription')
+)""".format(user_id=parse_id("event.user"), reaction_id=parse_id("event.reaction_from"))
