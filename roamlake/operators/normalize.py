@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from roamlake.functions.parsing import (event_time_text, message_time_text,
                                         parse_integer_id, parse_utc_time)
 
-ev = F.col("event")
+def _ev(field: str) -> F.Column:
+    return F.col("event")[field]
 
 
 def normalize_events(events: DataFrame) -> DataFrame:
@@ -20,21 +21,21 @@ def normalize_events(events: DataFrame) -> DataFrame:
     and ``datetime`` otherwise, with offsets applied.
     """
     et = F.col("event_type")
-    actor = (F.when(et == "message", ev["message_from"])
-             .when(et == "reaction", parse_integer_id(ev["reaction_from"]))
-             .when(et == "subscription", parse_integer_id(ev["user"])))
-    channel = (F.when(et == "message", ev["channel_id"])
-               .when(et == "subscription", ev["subscription_channel"]))
+    actor = (F.when(et == "message", _ev("message_from"))
+             .when(et == "reaction", parse_integer_id(_ev("reaction_from")))
+             .when(et == "subscription", parse_integer_id(_ev("user"))))
+    channel = (F.when(et == "message", _ev("channel_id"))
+               .when(et == "subscription", _ev("subscription_channel")))
     return events.select(
         "event_type",
         actor.alias("actor_id"),
         parse_utc_time(event_time_text()).alias("event_time"),
         "lat", "lon", "date",
-        ev["message_id"].alias("message_id"),
-        ev["message_to"].alias("recipient_id"),
+        _ev("message_id").alias("message_id"),
+        _ev("message_to").alias("recipient_id"),
         channel.alias("channel_id"),
-        ev["reaction_type"].alias("reaction_type"),
-        ev["message"].alias("message_text"),
+        _ev("reaction_type").alias("reaction_type"),
+        _ev("message").alias("message_text"),
     )
 
 
@@ -45,8 +46,8 @@ def messages(events: DataFrame) -> DataFrame:
     times stay as null; null and NaN coordinates pass through.
     """
     return (events
-            .where((F.col("event_type") == "message") & ev["message_from"].isNotNull())
-            .select(ev["message_from"].alias("user_id"),
+            .where((F.col("event_type") == "message") & _ev("message_from").isNotNull())
+            .select(_ev("message_from").alias("user_id"),
                     parse_utc_time(message_time_text()).alias("message_ts"),
                     F.radians("lat").alias("lat_rad"),
                     F.radians("lon").alias("lon_rad"),
@@ -62,5 +63,5 @@ def event_actors(events: DataFrame) -> DataFrame:
     return (events
             .where(F.col("event_type").isin("reaction", "subscription"))
             .select("date", "event_type",
-                    F.coalesce(parse_integer_id(ev["user"]),
-                               parse_integer_id(ev["reaction_from"])).alias("user_id")))
+                    F.coalesce(parse_integer_id(_ev("user")),
+                               parse_integer_id(_ev("reaction_from"))).alias("user_id")))
