@@ -35,8 +35,12 @@ def read_staged_events(spark: SparkSession, root: str) -> DataFrame:
     return df.select(*[f.name for f in schemas.RAW_EVENTS.fields])
 
 
-def flatten_payload(events: DataFrame) -> DataFrame:
+def flat_columns() -> list:
     """Each payload field as its own column, then event_type, lat, lon, date."""
-    return events.select(
-        *[F.col("event")[name].alias(name) for name in schemas.PAYLOAD_FIELDS],
-        "event_type", "lat", "lon", "date")
+    return ([F.col("event")[name].alias(name) for name in schemas.PAYLOAD_FIELDS]
+            + [F.col("event_type"), F.col("lat"), F.col("lon"), F.col("date")])
+
+
+def flatten_payload(events: DataFrame, *extra: str) -> DataFrame:
+    """The raw rows with the payload flattened, plus any ``extra`` columns."""
+    return events.select(*flat_columns(), *extra)
