@@ -343,3 +343,41 @@ g AS (SELECT *, d - CAST(row_number() OVER (PARTITION BY user_id, city_id ORDER
               AS k FROM home)
 SELECT user_id, city_id AS home_city_id, min(d) AS valid_from, max(d) AS valid_to
 FROM g GROUP BY user_id, city_id, k"""
+
+
+def user_mart_range_sql(first: str, last: str, log: str = "geo_events") -> str:
+    """DuckDB statement of the user mart for every day from ``first`` to
+    ``last`` (SQL date expressions) over the raw log ``log``."""
+    body = f"""
+WITH {_LM},
+span AS (SELECT @FIRST@ AS a, @LAST@ AS b),
+dm AS (SELECT * FROM lm WHERE date BETWEEN (SELECT a FROM span) AND (SELECT b FROM span)),
+{_CUR},
+pdays AS (SELECT DISTINCT user_id, city_id, date FROM lm WHERE date <= (SELECT b FROM span)),
+runs AS (
+  SELECT user_id, city_id, min(date) AS start_date, max(date) AS end_date
+  FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY user_id, city_id ORDER BY date)
+                              AS INTEGER) AS k FROM pdays)
+  GROUP BY user_id, city_id, k HAVING count(*) >= {MIN_HOME_DAYS}),
+pts AS (SELECT DISTINCT user_id, date AS d FROM dm),
+cut AS (
+  SELECT p.user_id, p.d, r.city_id, least(r.end_date, p.d) AS e,
+         least(r.end_date, p.d) - r.start_date + 1 AS n
+  FROM pts p JOIN runs r ON r.user_id = p.user_id AND r.start_date + {MIN_HOME_DAYS - 1} <= p.d),
+home AS (
+  SELECT user_id, d, city_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id, d ORDER BY e DESC, n DESC, city_id) AS rn
+    FROM cut) WHERE rn = 1),
+names AS (SELECT city_id, min(city_name) AS city_name FROM vc GROUP BY city_id)
+SELECT c.user_id, c.act_city, r.travel_array, r.travel_count, c.date,
+       n.city_name AS home_city, {local_time('c.message_ts', 'c.timezone')} AS local_time
+FROM cur c JOIN route r USING (user_id, date)
+LEFT JOIN home h ON h.user_id = c.user_id AND h.d = c.date
+LEFT JOIN names n ON n.city_id = h.city_id"""
+    if log != "geo_events":
+        body = body.replace("FROM geo_events", f"FROM {log}")
+    return body.replace("@FIRST@", first).replace("@LAST@", last)
+
+
+USER_MART_BACKFILL_SQL = user_mart_range_sql("(SELECT min(date) FROM geo_events)",
+                                             "(SELECT max(date) FROM geo_events)")

@@ -74,6 +74,12 @@ def build_user_mart_days(events: DataFrame, cities: DataFrame, first, last, root
                          min_days: int = MIN_HOME_DAYS) -> None:
     """Store the user mart of every day from ``first`` to ``last`` in one write."""
     located = located_for_days(slices.up_to_day(events, last), cities, city_only=True)
+    write_user_mart_days(located, cities, first, last, root, min_days)
+
+
+def write_user_mart_days(located: DataFrame, cities: DataFrame, first, last, root: str,
+                         min_days: int = MIN_HOME_DAYS) -> None:
+    """Store the user mart of ``first``..``last`` from stored located messages."""
     rows = user_mart_range(located, cities, first, last, min_days)
     replace_partitions(rows, root, "date", slices.day_range(first, last))
 
