@@ -60,3 +60,30 @@ def event_time_text(event_type: Column | str = "event_type",
     et = F.col(event_type) if isinstance(event_type, str) else event_type
     ev = F.col(event) if isinstance(event, str) else event
     return F.when(et == "message", message_time_text(ev)).otherwise(ev["datetime"])
+
+
+def _utc_time_sql(text: str) -> str:
+    """SQL form of :func:`parse_utc_time` over the SQL expression ``text``."""
+    p = _TIME_TEXT.replace("\\", "\\\\")
+    local = f"regexp_extract({text}, '{p}', 1)"
+    off = f"regexp_extract({text}, '{p}', 2)"
+    shift = (f"CASE WHEN {off} IN ('', 'Z') THEN 0 ELSE "
+             f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
+             f"(int(substr({off}, 2, 2)) * 3600 + int(substr({off}, -2, 2)) * 60) END")
+    return (f"CASE WHEN {local} = '' THEN NULL ELSE "
+            f"timestampadd(SECOND, -({shift}), try_cast({local} AS timestamp_ntz)) END")
+
+
+_MESSAGE_TEXT_SQL = "coalesce(event.message_ts, event.datetime)"
+_EVENT_TEXT_SQL = ("CASE WHEN event_type = 'message' THEN coalesce(event.message_ts, event.datetime) "
+                   "ELSE event.datetime END")
+
+
+def message_time() -> Column:
+    """UTC time of a raw message row (``message_ts``, else ``datetime``)."""
+    return F.expr(_utc_time_sql(_MESSAGE_TEXT_SQL))
+
+
+def event_time() -> Column:
+    """UTC time of any raw event row: the message rule, else ``datetime``."""
+    return F.expr(_utc_time_sql(_EVENT_TEXT_SQL))

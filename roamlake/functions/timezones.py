@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 # Region IDs known to the Python time-zone database; a fixed list of a few
 # hundred names that does not depend on the data.
 _REGION_IDS = sorted(zoneinfo.available_timezones())
+# The names as one SQL array literal, so the list is sent to the JVM once.
+_REGION_ARRAY_SQL = "array(" + ", ".join("'" + z.replace("'", "''") + "'" for z in _REGION_IDS) + ")"
 
 
 def is_region_id(tz: Column) -> Column:
@@ -21,7 +23,8 @@ def is_region_id(tz: Column) -> Column:
     """
     jvm_ok = F.try_to_timestamp(
         F.concat(F.lit("2000-01-01 00:00:00 "), tz), F.lit("yyyy-MM-dd HH:mm:ss VV"))
-    return F.coalesce(tz.isin(_REGION_IDS) & jvm_ok.isNotNull(), F.lit(False))
+    known = F.array_contains(F.expr(_REGION_ARRAY_SQL), tz)
+    return F.coalesce(known & jvm_ok.isNotNull(), F.lit(False))
 
 
 def local_wall_time(utc_ts: Column, tz: Column) -> Column:

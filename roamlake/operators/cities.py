@@ -34,14 +34,15 @@ def validate_cities(cities: DataFrame) -> DataFrame:
             .select(*CITY_COLUMNS, "valid", "reason"))
 
 
-def valid_cities(cities: DataFrame) -> DataFrame:
+def valid_cities(cities: DataFrame, distinct: bool = True) -> DataFrame:
     """Cities usable for locating: a centre with numbers and a real time zone.
 
-    Exact repeats count once.
+    Exact repeats count once (unless ``distinct`` is off, for callers that
+    remove them themselves).
     """
-    return (cities.select(*CITY_COLUMNS)
-            .where(_has_coordinates() & is_region_id(F.col("timezone")))
-            .distinct())
+    valid = (cities.select(*CITY_COLUMNS)
+             .where(_has_coordinates() & is_region_id(F.col("timezone"))))
+    return valid.distinct() if distinct else valid
 
 
 def city_distance_matrix(cities: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """Nearest-city matching (1-nearest neighbour on the sphere).
 
-The valid cities are packed into one array value that every task receives,
-so the messages are never shuffled or paired row by row with the cities:
-each message scans the array once and keeps the smallest
-``(h, city_id)``, which also breaks distance ties toward the lower ID.
-The dimension's size is checked before it is shipped.
+The valid cities reach every task as constants, so the messages are never
+shuffled or paired row by row with the cities: each message keeps the
+smallest ``(h, city_id)`` over the cities, which also breaks distance ties
+toward the lower ID.  The dimension's size is checked before it is
+shipped.  A gazetteer of up to ``UNROLL_CITIES`` cities is written into the
+expression itself (one compiled comparison per city, inside whole-stage
+code generation); a larger one is shipped once as an array value and
+scanned with a higher-order function.
 """
 
 from __future__ import annotations
@@ -16,6 +19,8 @@ from roamlake.functions.geo import distance_from_h, haversine_h, valid_position
 from roamlake.operators.cities import valid_cities
 from roamlake.settings import MAX_BROADCAST_CITIES
 
+UNROLL_CITIES = 64
+
 LOCATED_COLUMNS = ["user_id", "message_ts", "city_name", "timezone", "city_id",
                    "date", "event_type"]
 
@@ -46,6 +51,17 @@ def nearest_city(lat_rad: Column, lon_rad: Column, cities: Column) -> Column:
         c["timezone"].alias("timezone"))))
 
 
+def _city_rows(cities: DataFrame) -> list | None:
+    """The valid cities as constants when the dimension is gazetteer-sized."""
+    rows = valid_cities(cities, distinct=False).limit(4 * UNROLL_CITIES + 1).collect()
+    unique = {tuple(r) for r in rows}
+    if len(rows) > 4 * UNROLL_CITIES or len(unique) > UNROLL_CITIES:
+        return None
+    names = ["city_id", "city_name", "timezone", "rad_latitude", "rad_longitude"]
+    return sorted((dict(zip(names, r)) for r in unique),
+                  key=lambda r: (r["city_id"], r["city_name"] or "", r["timezone"] or ""))
+
+
 def with_nearest_city(df: DataFrame, cities: DataFrame, lat_rad: str = "lat_rad",
                       lon_rad: str = "lon_rad", keep_invalid: bool = False,
                       prefix: str = "", city_only: bool = False) -> DataFrame:
@@ -58,6 +74,44 @@ def with_nearest_city(df: DataFrame, cities: DataFrame, lat_rad: str = "lat_rad"
     runs once per row rather than again inside a pushed-down filter.
     """
     lat, lon = F.col(lat_rad), F.col(lon_rad)
+    rows = _city_rows(cities)
+    if rows is None:
+        return _with_city_array(df, cities, lat, lon, keep_invalid, prefix, city_only)
+    if city_only and not keep_invalid:
+        df = df.where(valid_position(lat, lon))
+    if not rows:
+        if city_only:
+            df = df.where(F.lit(False))
+        return (df.withColumn(prefix + "city_id", F.lit(None).cast("int"))
+                .withColumn(prefix + "city_name", F.lit(None).cast("string"))
+                .withColumn(prefix + "timezone", F.lit(None).cast("string"))
+                .withColumn(prefix + "city_h", F.lit(None).cast("double")))
+    # h to every city in one array value (ID order); the least h and the
+    # first city reaching it.  The city's columns then come from a broadcast
+    # of the checked dimension, joined on that position.
+    la, lo = f"`{lat_rad}`", f"`{lon_rad}`"
+    hs = [f"((1.0D - cos({r['rad_latitude']!r}D - {la})) + (cos({la}) * cos({r['rad_latitude']!r}D))"
+          f" * (1.0D - cos({r['rad_longitude']!r}D - {lo}))) / 2.0D" for r in rows]
+    first = "array_position(_hs, array_min(_hs)) - 1"
+    if keep_invalid:
+        first = f"coalesce({first}, 0)"
+    else:
+        first = (f"CASE WHEN {la} IS NOT NULL AND {lo} IS NOT NULL AND NOT isnan({la}) "
+                 f"AND NOT isnan({lo}) THEN {first} END")
+    staged = (df.withColumn("_hs", F.expr("array(" + ", ".join(hs) + ")"))
+              .withColumn("_best", F.expr("array_min(_hs)"))
+              .withColumn("_i", F.expr(first).cast("int"))
+              .drop("_hs"))
+    spark = df.sparkSession
+    dim = spark.createDataFrame(
+        [(i, r["city_id"], r["city_name"], r["timezone"]) for i, r in enumerate(rows)],
+        f"_i int, {prefix}city_id int, {prefix}city_name string, {prefix}timezone string")
+    return (staged.join(F.broadcast(dim), "_i", "left")
+            .withColumn(prefix + "city_h", F.when(F.col("_i").isNotNull(), F.col("_best")))
+            .drop("_best", "_i"))
+
+
+def _with_city_array(df, cities, lat, lon, keep_invalid, prefix, city_only):
     best = nearest_city(lat, lon, F.col("_cities"))
     if city_only and not keep_invalid:
         df = df.where(valid_position(lat, lon))

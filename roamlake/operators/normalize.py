@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.parsing import (event_time_text, message_time_text,
-                                        parse_integer_id, parse_utc_time)
+from roamlake.functions.parsing import event_time, message_time, parse_integer_id
 
 def _ev(field: str) -> F.Column:
     return F.col("event")[field]
@@ -29,7 +28,7 @@ def normalize_events(events: DataFrame) -> DataFrame:
     return events.select(
         "event_type",
         actor.alias("actor_id"),
-        parse_utc_time(event_time_text()).alias("event_time"),
+        event_time().alias("event_time"),
         "lat", "lon", "date",
         _ev("message_id").alias("message_id"),
         _ev("message_to").alias("recipient_id"),
@@ -48,7 +47,7 @@ def messages(events: DataFrame) -> DataFrame:
     return (events
             .where((F.col("event_type") == "message") & _ev("message_from").isNotNull())
             .select(_ev("message_from").alias("user_id"),
-                    parse_utc_time(message_time_text()).alias("message_ts"),
+                    message_time().alias("message_ts"),
                     F.radians("lat").alias("lat_rad"),
                     F.radians("lon").alias("lon_rad"),
                     "date"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.parsing import event_time_text, parse_integer_id, parse_utc_time
+from roamlake.functions.parsing import event_time, parse_integer_id
 from roamlake.schemas import PAYLOAD_FIELDS
 from roamlake.settings import EVENT_TYPES
 
@@ -27,7 +27,7 @@ def rule_flags(events: DataFrame) -> dict[str, F.Column]:
     return {
         "bad_type": ~F.coalesce(et.isin(list(EVENT_TYPES)), F.lit(False)),
         "no_actor": no_actor,
-        "bad_time": parse_utc_time(event_time_text()).isNull(),
+        "bad_time": event_time().isNull(),
         "bad_position": F.coalesce(bad_position, F.lit(True)),
         "no_channel": F.coalesce((et == "subscription") & ev["subscription_channel"].isNull(),
                                  F.lit(False)),
@@ -67,7 +67,7 @@ def volume_by_day_type(events: DataFrame) -> DataFrame:
     Identical rows are first combined (with their count) in one
     aggregation, so repeats are counted without a second pass.
     """
-    when_ts = parse_utc_time(event_time_text())
+    when_ts = event_time()
     late = F.coalesce(F.to_date(when_ts) < F.col("date"), F.lit(False))
     keyed = events.select(*[F.col("event")[f].alias(f) for f in PAYLOAD_FIELDS],
                           "event_type", "lat", "lon", "date", late.alias("_late"))
@@ -79,7 +79,7 @@ def volume_by_day_type(events: DataFrame) -> DataFrame:
 
 def arrival_lag(events: DataFrame) -> DataFrame:
     """Rows per (delivery day, days between event time and delivery)."""
-    when_ts = parse_utc_time(event_time_text())
+    when_ts = event_time()
     return (events.select("date", F.datediff("date", F.to_date(when_ts)).alias("lag_days"))
             .where(F.col("lag_days").isNotNull())
             .groupBy("date", "lag_days").agg(F.count(F.lit(1)).alias("rows")))
