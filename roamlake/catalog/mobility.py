@@ -137,8 +137,9 @@ def _user_mart_day(spark, folder, day, mode):
     raw = inputs.events(spark, folder)
     d = slices.as_date(day) if day else inputs.report_day(raw)
     root = fresh_workspace(spark, "user_mart")
-    build_user_mart_day(raw, inputs.cities(spark, folder), d, root, MIN_HOME_DAYS, mode)
-    return read_user_mart(spark, root, literal=(mode == "literal")).where(
+    build_user_mart_day(spark, raw, inputs.cities(spark, folder), d, f"{root}/user_mart",
+                        f"{root}/located_messages", MIN_HOME_DAYS, mode)
+    return read_user_mart(spark, f"{root}/user_mart", literal=(mode == "literal")).where(
         F.col("date") == F.lit(d))
 
 
@@ -168,8 +169,10 @@ def user_mart_backfill(spark: SparkSession, folder: str, first=None, last=None)
     a, b = inputs.delivery_span(raw)
     a, b = slices.as_date(first or a), slices.as_date(last or b)
     root = fresh_workspace(spark, "user_mart")
-    build_user_mart_days(raw, inputs.cities(spark, folder), a, b, root)
-    return read_user_mart(spark, root).where(F.col("date").between(F.lit(a), F.lit(b)))
+    build_user_mart_days(spark, raw, inputs.cities(spark, folder), a, b, f"{root}/user_mart",
+                         f"{root}/located_messages")
+    return read_user_mart(spark, f"{root}/user_mart").where(
+        F.col("date").between(F.lit(a), F.lit(b)))
 
 
 def user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:

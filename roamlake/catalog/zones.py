@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from roamlake.operators.mobility import with_city_and_time
 from roamlake.operators.zones import (attributed_counts, daily_actor_counts, message_counts,
                                       new_user_counts, with_periods, zone_mart,
                                       zone_mart_literal)
-from roamlake.plans.locating import located_for_days
+from roamlake.plans.locating import located_for_days, store_located
 from roamlake.settings import fresh_workspace
 from roamlake.sources.sinks import replace_partition, replace_partitions
 
@@ -25,13 +27,20 @@ def _month(spark, folder, any_day):
     return raw, slices.month_start(d)
 
 
-def zone_mart_rows(raw: DataFrame, cities: DataFrame, first_month, last_month) -> DataFrame:
-    """Zone mart rows of every month from ``first_month`` to ``last_month``."""
+def zone_mart_rows(spark: SparkSession, raw: DataFrame, cities: DataFrame, first_month,
+                   last_month, located_root: str) -> DataFrame:
+    """Zone mart rows of every month from ``first_month`` to ``last_month``.
+
+    All days are located once into ``located_root``; the mart reads that
+    layer for the months' messages and for users' first-ever messages.
+    """
     a = slices.month_start(first_month)
     b = slices.next_month(last_month)
     in_range = raw.where((F.col("date") >= F.lit(a)) & (F.col("date") < F.lit(b)))
-    located = located_for_days(in_range, cities, city_only=True)
-    history = located_for_days(raw, cities, city_only=True)
+    first, last = inputs.delivery_span(raw)
+    history = store_located(spark, raw, cities, first, last, located_root).where(
+        F.col("city_id").isNotNull())
+    located = history.where((F.col("date") >= F.lit(a)) & (F.col("date") < F.lit(b)))
     return zone_mart(in_range, located, history)
 
 
@@ -43,10 +52,11 @@ def _read_zone_mart(spark, root):
 def zone_mart_month(spark: SparkSession, folder: str, any_day=None) -> DataFrame:
     """Build and store the zone mart of one month (default: the latest month)."""
     raw, m = _month(spark, folder, any_day)
-    rows = zone_mart_rows(raw, inputs.cities(spark, folder), m, m)
     root = fresh_workspace(spark, "zone_mart")
-    replace_partition(rows, root, "month", m)
-    return _read_zone_mart(spark, root).where(F.col("month") == F.lit(m))
+    rows = zone_mart_rows(spark, raw, inputs.cities(spark, folder), m, m,
+                          f"{root}/located_messages")
+    replace_partition(rows, f"{root}/zone_mart", "month", m)
+    return _read_zone_mart(spark, f"{root}/zone_mart").where(F.col("month") == F.lit(m))
 
 
 def zone_mart_month_literal(spark: SparkSession, folder: str, any_day=None) -> DataFrame:
@@ -54,11 +64,13 @@ def zone_mart_month_literal(spark: SparkSession, folder: str, any_day=None) -> D
     month-local new users, message-only weeks dropped."""
     raw, m = _month(spark, folder, any_day)
     month_raw = slices.in_month(raw, m)
-    located = located_for_days(month_raw, inputs.cities(spark, folder), "literal")
-    rows = zone_mart_literal(month_raw, located)
     root = fresh_workspace(spark, "zone_mart")
-    replace_partition(rows, root, "month", m)
-    return _read_zone_mart(spark, root).where(F.col("month") == F.lit(m))
+    located = store_located(spark, month_raw, inputs.cities(spark, folder), m,
+                            slices.next_month(m) - dt.timedelta(days=1),
+                            f"{root}/located_messages", "literal")
+    rows = zone_mart_literal(month_raw, located)
+    replace_partition(rows, f"{root}/zone_mart", "month", m)
+    return _read_zone_mart(spark, f"{root}/zone_mart").where(F.col("month") == F.lit(m))
 
 
 def zone_mart_backfill(spark: SparkSession, folder: str, first=None, last=None) -> DataFrame:
@@ -66,10 +78,11 @@ def zone_mart_backfill(spark: SparkSession, folder: str, first=None, last=None)
     raw = inputs.events(spark, folder)
     a, b = inputs.delivery_span(raw)
     months = slices.month_range(first or a, last or b)
-    rows = zone_mart_rows(raw, inputs.cities(spark, folder), months[0], months[-1])
     root = fresh_workspace(spark, "zone_mart")
-    replace_partitions(rows, root, "month", months)
-    return _read_zone_mart(spark, root).where(F.col("month").isin(months))
+    rows = zone_mart_rows(spark, raw, inputs.cities(spark, folder), months[0], months[-1],
+                          f"{root}/located_messages")
+    replace_partitions(rows, f"{root}/zone_mart", "month", months)
+    return _read_zone_mart(spark, f"{root}/zone_mart").where(F.col("month").isin(months))
 
 
 _PERIODS = "CAST(date_trunc('month', date) AS DATE) AS month, CAST(date_trunc('week', date) AS DATE) AS week"
@@ -253,7 +266,8 @@ def zone_reaction_rate_month(spark: SparkSession, folder: str) -> DataFrame:
     """Attributed reactions per located message, per zone and month, all months."""
     raw = inputs.events(spark, folder)
     a, b = inputs.delivery_span(raw)
-    mart = zone_mart_rows(raw, inputs.cities(spark, folder), a, b)
+    mart = zone_mart_rows(spark, raw, inputs.cities(spark, folder), a, b,
+                          f"{fresh_workspace(spark, 'zone_rate')}/located_messages")
     return (mart.select("zone_id", "month", F.col("month_message").alias("messages"),
                         F.col("month_reaction").alias("reactions")).distinct()
             .withColumn("reaction_rate", F.col("reactions") / F.col("messages")))

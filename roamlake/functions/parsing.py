@@ -5,11 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Date-time text: a date, a space or 'T', a clock time with optional fraction,
-# and an optional UTC offset ('Z', '+10:00', '+1000').
-_TIME_TEXT = (r"^\s*(\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)"
-              r"\s*(Z|[+-]\d{2}:?\d{2})?\s*$")
-_OFFSET = r"^([+-])(\d{2}):?(\d{2})$"
+# A UTC offset at the end of time text ('Z', '+10:00', '-0330').
+_OFFSET_AT_END = r"(Z|[+-]\d{2}:?\d{2})\s*$"
 # A whole integer with optional sign, surrounded by optional white space.
 _INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 
@@ -19,19 +16,12 @@ def parse_utc_time(text: Column) -> Column:
 
     Text without an offset is UTC already; an explicit offset is applied, so
     ``2022-01-01T11:09:20+10:00`` becomes ``2022-01-01 01:09:20``.  Anything
-    else (``n/a``, empty text, impossible dates) gives null.
+    Spark cannot read as a timestamp (``n/a``, empty text, impossible dates)
+    gives null.  The session time zone plays no part.
     """
-    local = F.regexp_extract(text, _TIME_TEXT, 1)
-    offset = F.regexp_extract(text, _TIME_TEXT, 2)
-    wall = F.when(local != "", local.try_cast("timestamp_ntz"))
-    sign = F.when(F.regexp_extract(offset, _OFFSET, 1) == "-", -1).otherwise(1)
-    hours = F.regexp_extract(offset, _OFFSET, 2)
-    minutes = F.regexp_extract(offset, _OFFSET, 3)
-    offset_seconds = F.when(
-        F.regexp_extract(offset, _OFFSET, 0) != "",
-        sign * (hours.cast("int") * 3600 + minutes.cast("int") * 60),
-    ).otherwise(0)
-    return F.timestamp_add("SECOND", -offset_seconds, wall)
+    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+    instant = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp_ltz")), epoch)
+    return F.when(text.rlike(_OFFSET_AT_END), instant).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def parse_integer_id(text: Column) -> Column:
@@ -63,15 +53,17 @@ def event_time_text(event_type: Column | str = "event_type",
 
 
 def _utc_time_sql(text: str) -> str:
-    """SQL form of :func:`parse_utc_time` over the SQL expression ``text``."""
-    p = _TIME_TEXT.replace("\\", "\\\\")
-    local = f"regexp_extract({text}, '{p}', 1)"
-    off = f"regexp_extract({text}, '{p}', 2)"
-    shift = (f"CASE WHEN {off} IN ('', 'Z') THEN 0 ELSE "
-             f"(CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) * "
-             f"(int(substr({off}, 2, 2)) * 3600 + int(substr({off}, -2, 2)) * 60) END")
-    return (f"CASE WHEN {local} = '' THEN NULL ELSE "
-            f"timestampadd(SECOND, -({shift}), try_cast({local} AS timestamp_ntz)) END")
+    """SQL that reads time text as a UTC ``timestamp_ntz`` with small code.
+
+    Text with an offset is read as an instant and turned into UTC wall time
+    from its epoch microseconds, so the session time zone plays no part;
+    other text is read as UTC wall time directly.  Text Spark cannot read
+    as a timestamp gives null.
+    """
+    off = _OFFSET_AT_END.replace("\\", "\\\\")
+    return (f"CASE WHEN {text} RLIKE '{off}' THEN timestampadd(MICROSECOND, "
+            f"unix_micros(try_cast({text} AS TIMESTAMP_LTZ)), TIMESTAMP_NTZ'1970-01-01 00:00:00') "
+            f"ELSE try_cast({text} AS TIMESTAMP_NTZ) END")
 
 
 _MESSAGE_TEXT_SQL = "coalesce(event.message_ts, event.datetime)"

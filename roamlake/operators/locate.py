@@ -12,6 +12,8 @@ scanned with a higher-order function.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -86,29 +88,52 @@ def with_nearest_city(df: DataFrame, cities: DataFrame, lat_rad: str = "lat_rad"
                 .withColumn(prefix + "city_name", F.lit(None).cast("string"))
                 .withColumn(prefix + "timezone", F.lit(None).cast("string"))
                 .withColumn(prefix + "city_h", F.lit(None).cast("double")))
-    # h to every city in one array value (ID order); the least h and the
-    # first city reaching it.  The city's columns then come from a broadcast
-    # of the checked dimension, joined on that position.
+    # Rank cities by the dot product of unit vectors (the larger, the
+    # nearer: h = (1 - dot) / 2), three multiply-adds per city, so the
+    # compiled code stays small; the first city in ID order reaching the
+    # largest product wins.  The reported h is the haversine to that city.
     la, lo = f"`{lat_rad}`", f"`{lon_rad}`"
-    hs = [f"((1.0D - cos({r['rad_latitude']!r}D - {la})) + (cos({la}) * cos({r['rad_latitude']!r}D))"
-          f" * (1.0D - cos({r['rad_longitude']!r}D - {lo}))) / 2.0D" for r in rows]
-    first = "array_position(_hs, array_min(_hs)) - 1"
+    df = (df.withColumn("_ux", F.expr(f"cos({la}) * cos({lo})"))
+            .withColumn("_uy", F.expr(f"cos({la}) * sin({lo})"))
+            .withColumn("_uz", F.expr(f"sin({la})")))
+    dots = []
+    for r in rows:
+        cx = math.cos(r["rad_latitude"]) * math.cos(r["rad_longitude"])
+        cy = math.cos(r["rad_latitude"]) * math.sin(r["rad_longitude"])
+        cz = math.sin(r["rad_latitude"])
+        dots.append(f"_ux * {cx!r}D + _uy * {cy!r}D + _uz * {cz!r}D")
+    first = "array_position(_ds, array_max(_ds)) - 1"
     if keep_invalid:
         first = f"coalesce({first}, 0)"
     else:
         first = (f"CASE WHEN {la} IS NOT NULL AND {lo} IS NOT NULL AND NOT isnan({la}) "
                  f"AND NOT isnan({lo}) THEN {first} END")
-    staged = (df.withColumn("_hs", F.expr("array(" + ", ".join(hs) + ")"))
-              .withColumn("_best", F.expr("array_min(_hs)"))
-              .withColumn("_i", F.expr(first).cast("int"))
-              .drop("_hs"))
-    spark = df.sparkSession
-    dim = spark.createDataFrame(
-        [(i, r["city_id"], r["city_name"], r["timezone"]) for i, r in enumerate(rows)],
-        f"_i int, {prefix}city_id int, {prefix}city_name string, {prefix}timezone string")
-    return (staged.join(F.broadcast(dim), "_i", "left")
-            .withColumn(prefix + "city_h", F.when(F.col("_i").isNotNull(), F.col("_best")))
-            .drop("_best", "_i"))
+
+    def const(values, render):
+        return "array(" + ", ".join(render(v) for v in values) + ")"
+
+    ids = const([r["city_id"] for r in rows], lambda v: str(int(v)))
+    names = const([r["city_name"] for r in rows], _sql_text)
+    zones = const([r["timezone"] for r in rows], _sql_text)
+    lats = const([r["rad_latitude"] for r in rows], lambda v: f"{v!r}D")
+    lons = const([r["rad_longitude"] for r in rows], lambda v: f"{v!r}D")
+    picked = (df.withColumn("_ds", F.expr("array(" + ", ".join(dots) + ")"))
+              .withColumn("_i", F.expr(f"CAST({first} AS INT)"))
+              .drop("_ds", "_ux", "_uy", "_uz"))
+    clat, clon = F.expr(f"get({lats}, _i)"), F.expr(f"get({lons}, _i)")
+    return (picked
+            .withColumn(prefix + "city_id", F.expr(f"CAST(get({ids}, _i) AS INT)"))
+            .withColumn(prefix + "city_name", F.expr(f"get({names}, _i)"))
+            .withColumn(prefix + "timezone", F.expr(f"get({zones}, _i)"))
+            .withColumn(prefix + "city_h", haversine_h(F.col(lat_rad), F.col(lon_rad), clat, clon))
+            .drop("_i"))
+
+
+def _sql_text(value) -> str:
+    """A SQL string literal (or NULL) for a city name or zone."""
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _with_city_array(df, cities, lat, lon, keep_invalid, prefix, city_only):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roamlake import schemas
 from roamlake.operators import slices
@@ -38,3 +39,17 @@ def read_located(spark: SparkSession, located_root: str) -> DataFrame:
     return (spark.read.schema(schemas.LOCATED_MESSAGES)
             .option("basePath", located_root).parquet(located_root)
             .select(*[f.name for f in schemas.LOCATED_MESSAGES.fields]))
+
+
+def store_located(spark: SparkSession, events: DataFrame, cities: DataFrame, first, last,
+                  located_root: str, mode: str = "corrected") -> DataFrame:
+    """Locate every delivery day from ``first`` to ``last`` into the located
+    layer and return that stored range.
+
+    Later steps that read the located messages several times (history,
+    the day itself, first messages) then scan compact Parquet instead of
+    parsing and matching the raw log again in every branch.
+    """
+    locate_days(events, cities, first, last, located_root, mode)
+    return read_located(spark, located_root).where(
+        F.col("date").between(F.lit(slices.as_date(first)), F.lit(slices.as_date(last))))

@@ -10,7 +10,7 @@ from roamlake.operators import slices
 from roamlake.operators.cities import valid_cities
 from roamlake.operators.mobility import (home_as_of, home_city_literal, presence_streaks,
                                          user_mart, with_city_and_time)
-from roamlake.plans.locating import located_for_days
+from roamlake.plans.locating import store_located
 from roamlake.settings import MIN_HOME_DAYS
 from roamlake.sources.sinks import replace_partition, replace_partitions
 
@@ -57,23 +57,36 @@ def user_mart_literal(located_literal: DataFrame, cities: DataFrame, day,
     return user_mart(day_rows, homes, with_local_time=False)
 
 
-def build_user_mart_day(events: DataFrame, cities: DataFrame, day, root: str,
-                        min_days: int = MIN_HOME_DAYS, mode: str = "corrected") -> None:
-    """Compute and store the user mart of ``day``, replacing ``date=day`` only."""
+def build_user_mart_day(spark: SparkSession, events: DataFrame, cities: DataFrame, day,
+                        root: str, located_root: str, min_days: int = MIN_HOME_DAYS,
+                        mode: str = "corrected") -> None:
+    """Locate the history into ``located_root``, then store the user mart of
+    ``day`` from it, replacing ``date=day`` only.
+
+    The original rules read every stored day (later ones included) and use
+    the original locating rules.
+    """
     d = slices.as_date(day)
     if mode == "literal":
-        located = located_for_days(events, cities, "literal")
+        first, last = events.agg(F.min("date"), F.max("date")).first()
+        located = store_located(spark, events, cities, first, last, located_root, "literal")
         rows = user_mart_literal(located, cities, d, min_days)
     else:
-        located = located_for_days(slices.up_to_day(events, d), cities, city_only=True)
+        first = events.agg(F.min("date")).first()[0]
+        located = store_located(spark, slices.up_to_day(events, d), cities, first, d,
+                                located_root)
         rows = user_mart_range(located, cities, d, d, min_days)
     replace_partition(rows, root, "date", d)
 
 
-def build_user_mart_days(events: DataFrame, cities: DataFrame, first, last, root: str,
+def build_user_mart_days(spark: SparkSession, events: DataFrame, cities: DataFrame, first,
+                         last, root: str, located_root: str,
                          min_days: int = MIN_HOME_DAYS) -> None:
-    """Store the user mart of every day from ``first`` to ``last`` in one write."""
-    located = located_for_days(slices.up_to_day(events, last), cities, city_only=True)
+    """Store the user mart of every day from ``first`` to ``last`` in one write,
+    from the located layer of all days up to ``last``."""
+    start = events.agg(F.min("date")).first()[0]
+    located = store_located(spark, slices.up_to_day(events, last), cities, start, last,
+                            located_root)
     write_user_mart_days(located, cities, first, last, root, min_days)
 
 

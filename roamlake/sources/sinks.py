@@ -52,7 +52,10 @@ def replace_partitions(df: DataFrame, root: str, column: str,
     scoped = df.where(df[column].isin(wanted))
     present = {r[0] for r in scoped.select(column).distinct().collect()}
     if present:
-        (scoped.write.mode("overwrite")
+        # Rebalance on the period so each period is written by few tasks
+        # (adaptive execution splits a very large period and merges small
+        # ones) instead of every task writing a file for every period.
+        (scoped.hint("rebalance", column).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(column, *(split_by or []))
          .parquet(root))
