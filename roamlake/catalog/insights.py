@@ -15,7 +15,6 @@ from roamlake.operators.mobility import home_city, with_city_and_time
 from roamlake.operators.normalize import messages
 from roamlake.operators.sketches import (distinct_users_per_zone_month, heavy_channels,
                                          messages_per_user_day_quantiles)
-from roamlake.operators.social import subscription_rows
 from roamlake.plans.locating import located_for_days
 from roamlake.plans.user_mart import city_name_lookup
 from roamlake.settings import MIN_HOME_DAYS

@@ -149,7 +149,7 @@ def user_mart_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
 
 
 def user_mart_day_literal(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """The original user mart of one day: home from all stored days, no local time."""
+    """The legacy user mart of one day: home from all stored days, no local time."""
     return _user_mart_day(spark, folder, day, "literal")
 
 

@@ -15,7 +15,7 @@ from roamlake.catalog.social import RECOMMEND_DAY_SQL
 from roamlake.catalog.locating import LOCATE_DAY_SQL
 from roamlake.catalog.sqlparts import LAST_DAY
 from roamlake.operators import slices
-from roamlake.plans.locating import locate_days, located_for_days, read_located
+from roamlake.plans.locating import locate_days, located_for_days
 from roamlake.plans.operations import (Lake, carry_streaks, delivery_id, home_from_state,
                                        refresh_after_late, restage_late, run_day,
                                        upsert_latest_city)

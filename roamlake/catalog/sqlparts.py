@@ -99,7 +99,7 @@ def local_time(ts: str, tz: str) -> str:
 LAST_DAY = "(SELECT max(date) FROM geo_events)"
 
 
-# Located messages of every day under the original rules: a missing position
+# Located messages of every day under the legacy rules: a missing position
 # takes the lowest city ID and equal (day, user, time) collapse to the row
 # nearest its own city (null distance first, NaN last, then lower city ID).
 LOCATED_LITERAL = f"""

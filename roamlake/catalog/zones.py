@@ -60,7 +60,7 @@ def zone_mart_month(spark: SparkSession, folder: str, any_day=None) -> DataFrame
 
 
 def zone_mart_month_literal(spark: SparkSession, folder: str, any_day=None) -> DataFrame:
-    """The original zone mart of one month: squared reaction counts,
+    """The legacy zone mart of one month: squared reaction counts,
     month-local new users, message-only weeks dropped."""
     raw, m = _month(spark, folder, any_day)
     month_raw = slices.in_month(raw, m)

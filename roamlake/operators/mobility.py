@@ -120,7 +120,7 @@ def home_city(located: DataFrame, day, min_days: int = MIN_HOME_DAYS) -> DataFra
 
 
 def home_city_literal(located: DataFrame, min_days: int = MIN_HOME_DAYS) -> DataFrame:
-    """The original home rule over every stored day.
+    """The legacy home rule over every stored day.
 
     Days of a user in a city are numbered in date order; the run key is the
     date minus that number.  Of runs of at least ``min_days`` days, the one

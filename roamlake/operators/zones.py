@@ -114,7 +114,7 @@ def zone_mart(events: DataFrame, located: DataFrame, located_history: DataFrame)
 
 
 def zone_mart_literal(events: DataFrame, located_literal: DataFrame) -> DataFrame:
-    """The original zone mart of the months in the inputs.
+    """The legacy zone mart of the months in the inputs.
 
     An actor with ``n`` rows of a type on a day and ``m`` messages in a zone
     that day adds ``n * n * m`` to that zone; new users are first within the

@@ -114,7 +114,7 @@ def land_late_delivery(late: DataFrame, lake: Lake, batch: str) -> None:
 
 
 def raw_log(spark: SparkSession, raw: DataFrame, lake: Lake) -> DataFrame:
-    """The raw log: the original feed plus every landed re-delivery."""
+    """The raw log: the first delivery plus every landed re-delivery."""
     landed = (spark.read.schema(T.StructType(schemas.RAW_EVENTS.fields + [
         T.StructField("batch", T.StringType())]))
         .option("basePath", lake.landing).parquet(lake.landing))

@@ -44,7 +44,7 @@ def user_mart_range(located: DataFrame, cities: DataFrame, first, last,
 
 def user_mart_literal(located_literal: DataFrame, cities: DataFrame, day,
                       min_days: int = MIN_HOME_DAYS) -> DataFrame:
-    """The original user mart of one day.
+    """The legacy user mart of one day.
 
     Home comes from every stored day, later days included, with the
     smallest-run-key rule; no local time column.
@@ -63,8 +63,8 @@ def build_user_mart_day(spark: SparkSession, events: DataFrame, cities: DataFram
     """Locate the history into ``located_root``, then store the user mart of
     ``day`` from it, replacing ``date=day`` only.
 
-    The original rules read every stored day (later ones included) and use
-    the original locating rules.
+    The legacy rules read every stored day (later ones included) and use
+    the legacy locating rules.
     """
     d = slices.as_date(day)
     if mode == "literal":

@@ -1,4 +1,4 @@
-"""Rules of the jobs on hand-made rows, including the original jobs' quirks."""
+"""Rules of the jobs on hand-made rows, including the legacy quirks."""
 
 import datetime as dt
 import math
@@ -240,7 +240,7 @@ def test_new_users_are_first_ever_not_first_in_month(spark):
     lit_loc = locate_messages(messages(df), two_cities(spark), "literal").where(
         F.col("date") >= D(2022, 2, 1))
     lit = Z.zone_mart_literal(df.where(F.col("date") >= D(2022, 2, 1)), lit_loc)
-    assert lit.count() == 0  # message-only week: dropped by the original rules
+    assert lit.count() == 0  # message-only week: dropped by the legacy rules
 
 
 def test_week_before_month_start(spark):
@@ -268,7 +268,7 @@ def test_contact_rule_by_mode(spark):
     assert got == every - {(1, 2), (5, 6)}
 
 
-def test_original_contact_test(spark):
+def test_legacy_contact_test(spark):
     from roamlake.plans import recommend
     df = _six_users(spark, [(1, 2), (1, 9), (5, 6)])
     # Use distinct times per user so no pair is lost to the one-row-per-time rule.
