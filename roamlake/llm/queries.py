@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.llm.packing import pack_pieces, token_pieces
+from roamlake.llm.quality import judge_quality
+from roamlake.llm.secret_scan import find_secrets
 from roamlake.llm.sharding import shard_rows
 
 SHARDS = 40
@@ -46,3 +48,38 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
                           END_OF_DOCUMENT, SEQUENCE_TOKENS)
     return pack_pieces(pieces, SEQUENCE_TOKENS).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality verdict on every document, with the counts it rests on."""
+    return verdicts(documents(spark, folder), ["doc_id"]).select(
+        "doc_id", "counts.words.n_words", "counts.word_chars", "counts.n_symbols",
+        "counts.n_dup_lines", "counts.words.n_repeat_words", "base_failed", "kept", "quality")
+
+
+def verdicts(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """Judged documents with ``base_failed`` and ``kept``.
+
+    A document fails at once with fewer than 50 words or with more than half
+    of them in repeated windows; else the weighed votes decide.
+    """
+    words, repeated = F.col("counts.words.n_words"), F.col("counts.words.n_repeat_words")
+    failed = (words < 50) | (100 * repeated > 50 * words)
+    return (judge_quality(docs, keep=keep).withColumn("base_failed", failed)
+            .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5)))
+
+
+def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """The places of all secrets in every document, counted and listed."""
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return find_secrets(documents(spark, folder).select("doc_id", "text")).select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
+        count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"))
