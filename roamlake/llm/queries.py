@@ -8,9 +8,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roamlake.llm.bpe import encode_texts
+from roamlake.llm.html_text import extract_text
+from roamlake.llm.language import identify_languages, learn_languages
 from roamlake.llm.packing import pack_pieces, token_pieces
 from roamlake.llm.quality import judge_quality
 from roamlake.llm.secret_scan import find_secrets
@@ -83,3 +86,29 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's token count and the digests of its ids and of the decoded text."""
+    return encode_texts(documents(spark, folder), tokenizer_json("byte_bpe_50k.json")).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training: a quarter of them, by id."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from those that are not held out."""
+    docs = documents(spark, folder)
+    codes = learn_languages(docs.where(~held_out()))
+    return identify_languages(docs.select("doc_id", held_out().alias("held_out"), "text"), codes).drop("text")
+
+
+def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return (pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("bigint")))
