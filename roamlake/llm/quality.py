@@ -7,14 +7,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.llm.support import let, stored
+from roamlake.llm.support import let, position_of, sort_keys, stored
 
 SPACE = " \\t-\\r"            # ASCII white space inside a character class
 SYMBOLS = "#*$%&|<>"
 # Listed one by one: Java matches a class of several ranges far slower.
 MARKS = "!\"#$%&'()*+,./:;<=>?@_`{|}~0123456789"
-# A sort key holds the upper bits of a window's hash and, below them, its position.
-POSITION = (1 << 26) - 1
 
 # Each rule's measure, and the bounds at which it votes: up to the first for
 # a good document, from the second for a bad one, between them not at all.
@@ -69,21 +67,16 @@ def _repeated(words: Column) -> Column:
         F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
 
     def covered(h: Column) -> Column:
-        keys = F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.lit(~POSITION)).bitwiseOR(i)))
-        return let(keys, lambda k: _length_covered(F.sort_array(F.filter(
+        return let(sort_keys(h), lambda k: _length_covered(F.sort_array(F.filter(
             F.transform(k, lambda x, j: F.when(_same(h, x, F.get(k, j + 1))
                                                | _same(h, x, F.get(k, j - 1)),
-                                               _position(x))), lambda p: p.isNotNull()))))
+                                               position_of(x))), lambda p: p.isNotNull()))))
 
     return F.when(F.size(words) < 4, F.lit(0).cast("bigint")).otherwise(let(hashes, covered))
 
 
-def _position(key: Column) -> Column:
-    return key.bitwiseAND(F.lit(POSITION)).cast("int")
-
-
 def _same(hashes: Column, key: Column, other: Column) -> Column:
-    return F.coalesce(F.get(hashes, _position(key)) == F.get(hashes, _position(other)), F.lit(False))
+    return F.coalesce(F.get(hashes, position_of(key)) == F.get(hashes, position_of(other)), F.lit(False))
 
 
 def _length_covered(starts: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.llm.bpe import encode_texts
+from roamlake.llm.fingerprint import as_text, likeness, order_minhash, with_next
 from roamlake.llm.html_text import extract_text
 from roamlake.llm.language import identify_languages, learn_languages
 from roamlake.llm.packing import pack_pieces, token_pieces
@@ -112,3 +113,26 @@ def extract_page_texts(spark: SparkSession, folder: str) -> DataFrame:
     pages = spark.read.parquet(f"{folder}/pages.parquet")
     return (pages.select("page_id", "url", extract_text(F.col("html")).alias("text"))
             .withColumn("n_chars", F.length("text").cast("bigint")))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, and how alike they are.
+
+    In the edited copy the last quarter of the text is replaced by the start
+    of the next document, which is compared as well.
+    """
+    docs = documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rows = with_next(docs, "doc_id", ["text", "print"],
+                     lambda texts: texts.withColumn("print", order_minhash(F.col("text"))))
+    length = F.length("text")
+    quarter = F.floor(length / 4).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - quarter),
+                      F.substring("next_text", F.lit(1), quarter))
+    return (rows.select("doc_id", length.cast("bigint").alias("n_chars"), "print", "next_print",
+                        edited.alias("edited"))
+            .withColumn("edited_print", order_minhash(F.col("edited")))
+            .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                    as_text(F.col("print")).alias("fingerprint"),
+                    as_text(F.col("edited_print")).alias("edited_fingerprint"),
+                    likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
+                    likeness(F.col("print"), F.col("next_print")).alias("near_next")))

@@ -12,6 +12,9 @@ from roamlake.settings import shared_dir
 # Sub-groups into which a group of rows is split while its rows are numbered.
 SALTS = 16
 
+# A sort key of a hashed item holds its hash's upper bits and, below them, its position.
+POSITION = (1 << 26) - 1
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder."""
@@ -24,6 +27,19 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
+def sort_keys(hashes: Column) -> Column:
+    """Sorted keys of an array of 64-bit hashes: equal items meet, in order of position."""
+    return F.sort_array(F.transform(hashes, lambda h, i: hash_of(h).bitwiseOR(i)))
+
+
+def hash_of(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(~POSITION))
+
+
+def position_of(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(POSITION)).cast("int")
+
+
 def numbered(rows: DataFrame, group: str, name: str) -> DataFrame:
     """Add the column ``name``: 0-based numbers within the rows of each ``group`` value.
 
