@@ -1,4 +1,4 @@
-"""Token ids of many texts at once, found once for each distinct part of a text."""
+"""Arrow batches in bounded slices, and token ids found once for each distinct part of a text."""
 
 from __future__ import annotations
 
@@ -22,6 +22,24 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, last - first)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by an integer key, cut anew so that none splits a key's rows."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
+        if held and len(keys) and keys[0] != held[0].column(key)[0].as_py() and not cut:
+            yield pa.concat_batches(held)
+            held = []
+        elif cut:
+            yield pa.concat_batches([*held, batch.slice(0, cut)])
+            held = []
+        if len(keys):
+            held.append(batch.slice(cut))
+    if held:
+        yield pa.concat_batches(held)
+
+
 def joined_ids(parts: pa.ListArray, known: Mapping[str, bytes]) -> list[memoryview]:
     """For each list of text parts, the ids of its parts one after the other.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from roamlake.llm.bpe import encode_texts
 from roamlake.llm.fingerprint import as_text, likeness, order_minhash, with_next
 from roamlake.llm.html_text import extract_text
+from roamlake.llm.jaccard_join import similarity_components
 from roamlake.llm.language import identify_languages, learn_languages
 from roamlake.llm.packing import pack_pieces, token_pieces
 from roamlake.llm.quality import judge_quality
@@ -136,3 +137,8 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
                     as_text(F.col("edited_print")).alias("edited_fingerprint"),
                     likeness(F.col("print"), F.col("edited_print")).alias("near_edited"),
                     likeness(F.col("print"), F.col("next_print")).alias("near_next")))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, by the share of five-word shingles."""
+    return similarity_components(documents(spark, folder))
