@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.llm.parts import slices, whole_groups
@@ -23,7 +23,8 @@ from roamlake.operators.social import connected_components
 
 SHINGLE = 5             # words in a shingle
 PART, WHOLE = 3, 4      # linked sets share at least this fraction of their union
-GROUPS = 32             # coordinates of a count vector
+GROUPS = 64             # coordinates of a count vector, a byte each
+FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
 BLOCK = 2048            # sets of a group that are compared in one task
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
@@ -94,7 +95,7 @@ def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
                 nodes.append(_node(items))
                 sizes.append(len(items))
                 counts.append(np.bincount((items % GROUPS).astype(np.int64), minlength=GROUPS)
-                              .astype(np.uint32).tobytes())
+                              .clip(max=FULL).astype(np.uint8).tobytes())
                 np.add.at(seen, _bucket(items), 1)
             none = pa.nulls(len(nodes), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -154,7 +155,8 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     done: set[int] = set()
     for batch in whole_groups(batches, "item"):
         item, node, size = (batch.column(c).to_numpy() for c in ("item", "node", "size"))
-        counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint32).reshape(-1, GROUPS)
+        counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
+        counts = np.where(counts == FULL, size[:, None], counts).astype(np.int32)
         starts = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
         lengths = np.diff(np.append(starts, len(item)))
         near = np.zeros(len(item), bool)
@@ -166,7 +168,7 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             near[one] = near[one + step] = True
         for at in np.flatnonzero(lengths > LEAF):
             group = slice(starts[at], starts[at] + lengths[at])
-            near[group] = CountTree(counts[group].astype(np.int64), size[group]).with_partner()
+            near[group] = CountTree(counts[group], size[group]).with_partner()
         keys = np.add.reduceat(np.where(near, mixed(node.view(np.uint64)), np.uint64(0)), starts)
         groups, nodes = [], []
         for at in np.flatnonzero(np.add.reduceat(near.astype(np.int64), starts)):
@@ -189,6 +191,34 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["group", "node"])
 
 
+def _filter_bucket(node: Column) -> Column:
+    return F.shiftrightunsigned(node, 64 - ORDER_BITS).cast("int")
+
+
+def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFrame:
+    """``node, items`` for the sets whose node falls in a wanted bucket, once for each task.
+
+    The filter has one bit for each bucket.  It lets some other sets pass,
+    which the join that follows drops, and spares moving the texts.  Items
+    keep 32 bits: two sets are compared at a time, not all sets.
+    """
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passes = np.unpackbits(wanted).astype(bool)
+        done: set[int] = set()
+        for batch in (part for every in batches for part in slices(every, 0)):
+            found = {}
+            for items in shingle_sets(batch.column(0), SHINGLE):
+                node = _node(items)
+                if node is not None and node not in done and passes[(node % (1 << 64)) >> (64 - ORDER_BITS)]:
+                    done.add(node)
+                    found[node] = (items & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
+                ["node", "items"])
+
+    return docs.select(text_column).mapInArrow(whole, "node bigint, items binary").dropDuplicates(["node"])
+
+
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by group: links of truly similar sets that join all that are connected."""
     for batch in whole_groups(batches, "group"):
@@ -197,7 +227,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
         pairs = []
         for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
-            sets = [np.frombuffer(items[i].as_buffer(), np.uint64) for i in range(first, last)]
+            sets = [np.frombuffer(items[i].as_buffer(), np.uint32) for i in range(first, last)]
             pairs += [(int(node[first + a]), int(node[first + b])) for a, b in linked(sets)]
         if pairs:
             src, dst = zip(*pairs)
@@ -254,17 +284,9 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
                       .repartition("item").sortWithinPartitions("item")
                       .mapInArrow(_possible, "group bigint, node bigint").distinct())
 
-    wanted = nodes.join(possible.select("node").distinct(), "node").select(F.col("least").alias(id_column))
-    texts = docs.select(id_column, text_column).join(wanted, id_column, "left_semi").select(text_column)
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for every in batches for part in slices(every, 0)):
-            sets = [s for s in shingle_sets(batch.column(0), SHINGLE) if len(s)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([_node(s) for s in sets], pa.int64()),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "items"])
-
-    links = stored(possible.join(texts.mapInArrow(whole, "node bigint, items binary"), "node")
+    wanted = np.zeros(1 << ORDER_BITS, bool)
+    wanted[[r[0] for r in possible.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
+    links = stored(possible.join(_whole_sets(docs, text_column, np.packbits(wanted)), "node")
                    .repartition("group").sortWithinPartitions("group")
                    .mapInArrow(_links, "src bigint, dst bigint").distinct())
     labels = connected_components(links, stored)
