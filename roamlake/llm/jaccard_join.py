@@ -2,8 +2,8 @@
 
 Two sets as similar as ``PART / WHOLE`` share an item among the first quarter
 of their items in any common order.  Those items deal the sets to groups; in a
-group, an R-tree over count vectors leaves the sets that may have a partner;
-their whole sets are compared, and links join into components.
+group, an R-tree over count vectors leaves the sets that may have a partner.
+Those are compared whole, and their links join into components.
 """
 
 from __future__ import annotations
@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.llm.parts import slices, whole_groups
-from roamlake.llm.shingles import mixed, shingle_sets
+from roamlake.llm.shingles import shingle_sets
 from roamlake.llm.support import stored
 from roamlake.operators.social import connected_components
 
@@ -147,12 +147,7 @@ def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, in
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by item: the sets of each group that may have a partner in it.
-
-    Groups of the same sets are given once.  A group of more than ``BLOCK``
-    sets is given as pairs of blocks.
-    """
-    done: set[int] = set()
+    """From rows sorted by item: edges that join the sets of a group that may have a partner in it."""
     for batch in whole_groups(batches, "item"):
         item, node, size = (batch.column(c).to_numpy() for c in ("item", "node", "size"))
         counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
@@ -169,26 +164,27 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in np.flatnonzero(lengths > LEAF):
             group = slice(starts[at], starts[at] + lengths[at])
             near[group] = CountTree(counts[group], size[group]).with_partner()
-        keys = np.add.reduceat(np.where(near, mixed(node.view(np.uint64)), np.uint64(0)), starts)
-        groups, nodes = [], []
-        for at in np.flatnonzero(np.add.reduceat(near.astype(np.int64), starts)):
-            key = int(keys[at])
-            if key in done:
-                continue
-            done.add(key)
-            members = node[starts[at]:starts[at] + lengths[at]][near[starts[at]:starts[at] + lengths[at]]]
-            blocks = np.array_split(np.sort(members), -(-len(members) // BLOCK))
-            for i, one in enumerate(blocks):
-                for j, other in enumerate(blocks[i + 1 if len(blocks) > 1 else i:], i + 1):
-                    both = one if len(blocks) == 1 else np.concatenate([one, other])
-                    nodes.append(both)
-                    groups.append(np.full(len(both), (key + i * 0x9E3779B9 + j * 0x85EBCA6B) % (1 << 63)))
-        if len(done) > 1_000_000:
-            done.clear()
-        if nodes:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(groups), pa.int64()), pa.array(np.concatenate(nodes))],
-                ["group", "node"])
+        least = np.minimum.reduceat(np.where(near, node, np.iinfo(np.int64).max), starts)
+        edges = np.stack([np.repeat(least, lengths)[near], node[near]], axis=1)
+        src, dst = np.unique(edges, axis=0).T
+        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+
+
+def _families(edges: DataFrame) -> DataFrame:
+    """``group, node``: sets that possible links connect, to be compared with one another.
+
+    Each set is in one family, so its items move once.  A family of more than
+    ``BLOCK`` sets is cut into blocks, and each two of them form a group.
+    """
+    family = Window.partitionBy("label")
+    blocks = F.ceil(F.count("node").over(family) / BLOCK).cast("int")
+    placed = connected_components(edges.where("src <> dst"), stored).select(
+        "label", "node", blocks.alias("blocks"),
+        F.pmod(F.row_number().over(family.orderBy("node")), blocks).alias("block"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
+    return (placed.select("*", other).where("blocks = 1 or block <> other")
+            .select(F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other"))
+                    .alias("group"), "node"))
 
 
 def _filter_bucket(node: Column) -> Column:
@@ -282,11 +278,12 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
               .where(F.size("nodes") > 1).select("item", F.explode("nodes").alias("node")))
     possible = stored(shared.join(nodes, "node").select("item", "node", "size", "counts")
                       .repartition("item").sortWithinPartitions("item")
-                      .mapInArrow(_possible, "group bigint, node bigint").distinct())
+                      .mapInArrow(_possible, "src bigint, dst bigint").distinct())
+    families = stored(_families(possible))
 
     wanted = np.zeros(1 << ORDER_BITS, bool)
-    wanted[[r[0] for r in possible.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
-    links = stored(possible.join(_whole_sets(docs, text_column, np.packbits(wanted)), "node")
+    wanted[[r[0] for r in families.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
+    links = stored(families.join(_whole_sets(docs, text_column, np.packbits(wanted)), "node")
                    .repartition("group").sortWithinPartitions("group")
                    .mapInArrow(_links, "src bigint, dst bigint").distinct())
     labels = connected_components(links, stored)
