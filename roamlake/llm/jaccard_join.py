@@ -23,10 +23,10 @@ from roamlake.operators.social import connected_components
 
 SHINGLE = 5             # words in a shingle
 PART, WHOLE = 3, 4      # linked sets share at least this fraction of their union
-GROUPS = 64             # coordinates of a count vector, a byte each
+GROUPS = 128            # coordinates of a count vector, a byte each
 FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
-BLOCK = 2048            # sets of a group that are compared in one task
+BLOCK = 4096            # sets of a group that are compared in one task
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
@@ -154,19 +154,18 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.where(counts == FULL, size[:, None], counts).astype(np.int32)
         starts = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
         lengths = np.diff(np.append(starts, len(item)))
-        near = np.zeros(len(item), bool)
+        edges = [np.zeros((0, 2), np.int64)]
         few = np.repeat(lengths <= LEAF, lengths)
         for step in range(1, min(LEAF, int(lengths.max()))):
             one = np.flatnonzero((item[step:] == item[:-step]) & few[step:])
             bound = np.minimum(counts[one], counts[one + step]).sum(axis=1)
             one = one[overlap_possible(bound, size[one] + size[one + step])]
-            near[one] = near[one + step] = True
+            edges.append(np.stack([node[one], node[one + step]], axis=1))
         for at in np.flatnonzero(lengths > LEAF):
             group = slice(starts[at], starts[at] + lengths[at])
-            near[group] = CountTree(counts[group], size[group]).with_partner()
-        least = np.minimum.reduceat(np.where(near, node, np.iinfo(np.int64).max), starts)
-        edges = np.stack([np.repeat(least, lengths)[near], node[near]], axis=1)
-        src, dst = np.unique(edges, axis=0).T
+            near = node[group][CountTree(counts[group], size[group]).with_partner()]
+            edges.append(np.stack([np.broadcast_to(near[:1], near.shape), near], axis=1))
+        src, dst = np.unique(np.sort(np.concatenate(edges), axis=1), axis=0).T
         yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
 
 
