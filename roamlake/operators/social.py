@@ -68,7 +68,7 @@ def channel_pairs(subs: DataFrame) -> DataFrame:
     return a.join(b, "channel_id").where(F.col("user_left") < F.col("user_right"))
 
 
-def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, checkpoint=None) -> DataFrame:
     """Label each vertex with the smallest vertex ID of its component.
 
     ``edges`` holds undirected edges ``src, dst``.  Each round a vertex
@@ -85,7 +85,8 @@ def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 20
     if checkpoint:
         both = checkpoint(both)
         labels = checkpoint(labels)
-    for _ in range(max_rounds):
+    changed = 1
+    while changed:
         neigh = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
                  .groupBy("src").agg(F.min("label").alias("nlabel"))
                  .withColumnRenamed("src", "node"))
@@ -99,8 +100,4 @@ def connected_components(edges: DataFrame, checkpoint=None, max_rounds: int = 20
         changed = (jump.join(labels.withColumnRenamed("label", "old"), "node")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         labels = jump
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
     return labels
