@@ -119,6 +119,8 @@ def learn_languages(labelled: DataFrame, text_column: str = "text",
     """
     rows = gram_counts(labelled, text_column, label_column).collect()
     languages = sorted({r["label"] for r in rows})
+    if not languages:
+        return LanguageCodes([], np.zeros((0, 0)), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     counts = np.full((len(languages), BUCKETS), 0.5)
     number = {name: i for i, name in enumerate(languages)}
     for label, bucket, n in rows:

@@ -174,4 +174,5 @@ def judge_quality(docs: DataFrame, text_column: str = "text", keep: list[str] |
     for at, (good, bad) in enumerate(weights):
         vote = F.substring("votes", at + 1, 1)
         odds = odds + F.when(vote == "+", good).when(vote == "-", bad).otherwise(0.0)
-    return voted.withColumn("quality", F.coalesce(1 / (1 + F.exp(-odds)), F.lit(0.0)))
+    return voted.withColumn("quality", F.when(F.col("votes").isNotNull(), 1 / (1 + F.exp(-odds)))
+                            .otherwise(0.0))
