@@ -26,7 +26,7 @@ PART, WHOLE = 3, 4      # linked sets share at least this fraction of their unio
 GROUPS = 128            # coordinates of a count vector, a byte each
 FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
-BLOCK = 4096            # sets of a group that are compared in one task
+BLOCK = 1024            # sets of a group that are compared in one task
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
