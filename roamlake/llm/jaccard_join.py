@@ -8,12 +8,13 @@ Those are compared whole, and their links join into components.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.llm.parts import slices, whole_groups
@@ -24,9 +25,11 @@ from roamlake.operators.social import connected_components
 SHINGLE = 5             # words in a shingle
 PART, WHOLE = 3, 4      # linked sets share at least this fraction of their union
 GROUPS = 128            # coordinates of a count vector, a byte each
+FINE_GROUPS = 2048      # coordinates of the vector that is compared for single pairs
 FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
-BLOCK = 1024            # sets of a group that are compared in one task
+BLOCK = 1024            # most sets of a block; two blocks are compared in one task
+BLOCK_ITEMS = 1 << 21   # most items of a block, unless one set has more
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
@@ -94,8 +97,7 @@ def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
             for items in shingle_sets(batch.column(1), SHINGLE):
                 nodes.append(_node(items))
                 sizes.append(len(items))
-                counts.append(np.bincount((items % GROUPS).astype(np.int64), minlength=GROUPS)
-                              .clip(max=FULL).astype(np.uint8).tobytes())
+                counts.append(_counts(items, GROUPS))
                 np.add.at(seen, _bucket(items), 1)
             none = pa.nulls(len(nodes), pa.int64())
             yield pa.RecordBatch.from_arrays(
@@ -111,6 +113,12 @@ def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
         describe, f"_id {kind}, node bigint, size bigint, counts binary, bucket bigint, seen bigint")
 
 
+def _counts(items: np.ndarray, groups: int) -> bytes:
+    """How many items fall in each group, a byte each."""
+    return (np.bincount((items % groups).astype(np.int64), minlength=groups)
+            .clip(max=FULL).astype(np.uint8).tobytes())
+
+
 def _node(items: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(items.tobytes()) - (1 << 63) if len(items) else None
 
@@ -147,14 +155,18 @@ def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, in
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by item: edges that join the sets of a group that may have a partner in it."""
+    """From rows sorted by item: edges that join the sets of a group that may have a partner in it.
+
+    Edges marked ``pair`` are those of small groups: each stands for its own
+    two sets only.  The others hold together sets with a partner among them.
+    """
     for batch in whole_groups(batches, "item"):
         item, node, size = (batch.column(c).to_numpy() for c in ("item", "node", "size"))
         counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
         counts = np.where(counts == FULL, size[:, None], counts).astype(np.int32)
         starts = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
         lengths = np.diff(np.append(starts, len(item)))
-        edges = [np.zeros((0, 2), np.int64)]
+        edges, chains = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         few = np.repeat(lengths <= LEAF, lengths)
         for step in range(1, min(LEAF, int(lengths.max()))):
             one = np.flatnonzero((item[step:] == item[:-step]) & few[step:])
@@ -164,26 +176,68 @@ def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at in np.flatnonzero(lengths > LEAF):
             group = slice(starts[at], starts[at] + lengths[at])
             near = node[group][CountTree(counts[group], size[group]).with_partner()]
-            edges.append(np.stack([np.broadcast_to(near[:1], near.shape), near], axis=1))
-        src, dst = np.unique(np.sort(np.concatenate(edges), axis=1), axis=0).T
-        yield pa.RecordBatch.from_arrays([pa.array(src), pa.array(dst)], ["src", "dst"])
+            chains.append(np.stack([np.broadcast_to(near[:1], near.shape), near], axis=1))
+        for found, pair in ((edges, True), (chains, False)):
+            src, dst = np.unique(np.sort(np.concatenate(found), axis=1), axis=0).T
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(src), pa.array(dst), pa.array(np.full(len(src), pair))], ["src", "dst", "pair"])
+
+
+def _still_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs of sets whose fine count vectors leave room for a link."""
+    for batch in batches:
+        for part in (batch.slice(at, BLOCK) for at in range(0, batch.num_rows, BLOCK)):
+            sizes = [part.column(c).to_numpy() for c in ("src_size", "dst_size")]
+            one, other = (
+                np.frombuffer(b"".join(part.column(c).to_pylist()), np.uint8).reshape(-1, FINE_GROUPS)
+                for c in ("src_counts", "dst_counts"))
+            least = np.minimum(one, other)
+            bound = np.where((least == FULL).any(axis=1), np.minimum(*sizes), least.sum(axis=1, dtype=np.int64))
+            kept = pa.array(overlap_possible(bound, sizes[0] + sizes[1]))
+            yield part.select(["src", "dst"]).filter(kept)
+
+
+def _narrowed(possible: DataFrame, sets: DataFrame) -> DataFrame:
+    """The possible edges without the pairs that fine count vectors rule out."""
+    def end(name: str) -> DataFrame:
+        return sets.select(F.col("node").alias(name), F.col("counts").alias(f"{name}_counts"),
+                           (F.octet_length("items") / 4).cast("bigint").alias(f"{name}_size"))
+
+    pairs = possible.where("pair and src <> dst").select("src", "dst").join(end("src"), "src").join(end("dst"), "dst")
+    return (pairs.mapInArrow(_still_possible, "src bigint, dst bigint")
+            .union(possible.where("not pair").select("src", "dst")))
 
 
-def _families(edges: DataFrame) -> DataFrame:
+def _families(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``group, node``: sets that possible links connect, to be compared with one another.
 
-    Each set is in one family, so its items move once.  A family of more than
-    ``BLOCK`` sets is cut into blocks, and each two of them form a group.
+    A family that fits a block is one group, so its items move once.  A larger
+    one is cut by the sets' sizes into classes, so that linked sets lie in the
+    same class or in adjacent ones, and each class into blocks.  Each two
+    blocks of such classes form a group.
     """
-    family = Window.partitionBy("label")
-    blocks = F.ceil(F.count("node").over(family) / BLOCK).cast("int")
-    placed = connected_components(edges.where("src <> dst"), stored).select(
-        "label", "node", blocks.alias("blocks"),
-        F.pmod(F.row_number().over(family.orderBy("node")), blocks).alias("block"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    return (placed.select("*", other).where("blocks = 1 or block <> other")
-            .select(F.xxhash64("label", F.least("block", "other"), F.greatest("block", "other"))
-                    .alias("group"), "node"))
+    sets = (connected_components(edges.where("src <> dst"), stored).join(nodes, "node")
+            .select("label", "node", "size", (F.col("size") + BLOCK_ITEMS // BLOCK).alias("weight")))
+    totals = sets.groupBy("label").agg(F.sum("weight").alias("total"))
+    size_class = F.floor(F.log("size") / math.log(WHOLE / PART)).cast("int")
+    sets = stored(sets.join(totals, "label").withColumn(
+        "class", F.when(F.col("total") > BLOCK_ITEMS, size_class).otherwise(0)))
+    blocks = sets.groupBy("label", "class").agg(
+        F.ceil(F.sum("weight") / BLOCK_ITEMS).cast("int").alias("blocks"))
+    near = blocks.select("label", F.explode(F.expr("sequence(class - 1, class + 1)")).alias("to"),
+                         F.struct("class", "blocks").alias("near"))
+    near = (near.groupBy("label", F.col("to").alias("class")).agg(F.collect_list("near").alias("near"))
+            .join(blocks, ["label", "class"]))
+    own = F.struct("class", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"))
+    others = F.flatten(F.transform("near", lambda n: F.transform(
+        F.sequence(F.lit(0), n["blocks"] - 1),
+        lambda block: F.struct(n["class"].alias("class"), block.alias("block")))))
+    placed = (sets.join(near, ["label", "class"])
+              .select("label", "node", own.alias("own"), others.alias("others"))
+              .select("label", "node", "own", F.explode("others").alias("other"),
+                      (F.size("others") == 1).alias("alone")))
+    return placed.where("alone or own <> other").select(
+        F.xxhash64("label", F.least("own", "other"), F.greatest("own", "other")).alias("group"), "node")
 
 
 def _filter_bucket(node: Column) -> Column:
@@ -191,7 +245,7 @@ def _filter_bucket(node: Column) -> Column:
 
 
 def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFrame:
-    """``node, items`` for the sets whose node falls in a wanted bucket, once for each task.
+    """``node, items, counts`` for the sets whose node falls in a wanted bucket, once for each task.
 
     The filter has one bit for each bucket.  It lets some other sets pass,
     which the join that follows drops, and spares moving the texts.  Items
@@ -201,17 +255,19 @@ def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFr
         passes = np.unpackbits(wanted).astype(bool)
         done: set[int] = set()
         for batch in (part for every in batches for part in slices(every, 0)):
-            found = {}
+            found, counts = {}, []
             for items in shingle_sets(batch.column(0), SHINGLE):
                 node = _node(items)
                 if node is not None and node not in done and passes[(node % (1 << 64)) >> (64 - ORDER_BITS)]:
                     done.add(node)
                     found[node] = (items & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()
+                    counts.append(_counts(items, FINE_GROUPS))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary())],
-                ["node", "items"])
+                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary()),
+                 pa.array(counts, pa.binary())], ["node", "items", "counts"])
 
-    return docs.select(text_column).mapInArrow(whole, "node bigint, items binary").dropDuplicates(["node"])
+    return docs.select(text_column).mapInArrow(
+        whole, "node bigint, items binary, counts binary").dropDuplicates(["node"])
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,12 +333,14 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
               .where(F.size("nodes") > 1).select("item", F.explode("nodes").alias("node")))
     possible = stored(shared.join(nodes, "node").select("item", "node", "size", "counts")
                       .repartition("item").sortWithinPartitions("item")
-                      .mapInArrow(_possible, "src bigint, dst bigint").distinct())
-    families = stored(_families(possible))
+                      .mapInArrow(_possible, "src bigint, dst bigint, pair boolean").distinct())
 
     wanted = np.zeros(1 << ORDER_BITS, bool)
-    wanted[[r[0] for r in families.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
-    links = stored(families.join(_whole_sets(docs, text_column, np.packbits(wanted)), "node")
+    ends = possible.where("src <> dst").select(F.explode(F.array("src", "dst")).alias("node"))
+    wanted[[r[0] for r in ends.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
+    sets = stored(_whole_sets(docs, text_column, np.packbits(wanted)))
+    families = stored(_families(stored(_narrowed(possible, sets)), nodes))
+    links = stored(families.join(sets.select("node", "items"), "node")
                    .repartition("group").sortWithinPartitions("group")
                    .mapInArrow(_links, "src bigint, dst bigint").distinct())
     labels = connected_components(links, stored)
