@@ -16,7 +16,7 @@ from roamlake.catalog.locating import LOCATE_DAY_SQL
 from roamlake.catalog.sqlparts import LAST_DAY
 from roamlake.operators import slices
 from roamlake.plans.locating import locate_days, located_for_days
-from roamlake.plans.operations import (Lake, carry_streaks, delivery_id, home_from_state,
+from roamlake.plans.operations import (Lake, carry_streaks, home_from_state,
                                        refresh_after_late, restage_late, run_day,
                                        upsert_latest_city)
 from roamlake.plans.staging import stage_days, staged
@@ -62,9 +62,8 @@ def restage_late_delivery(spark: SparkSession, folder: str) -> DataFrame:
     first, last = inputs.delivery_span(raw)
     lake = Lake(fresh_workspace(spark, "lake"))
     stage_days(raw, first, last, lake.staging)
-    batch = delivery_id(f"{folder}/geo_events_late.parquet")
-    restage_late(spark, raw, late, lake, batch)
-    restage_late(spark, raw, late, lake, batch)
+    restage_late(spark, raw, late, lake)
+    restage_late(spark, raw, late, lake)
     return flatten_payload(staged(spark, lake.staging))
 
 
@@ -82,8 +81,7 @@ def refresh_user_mart_after_late_delivery(spark: SparkSession, folder: str) -> D
     lake = Lake(fresh_workspace(spark, "lake"))
     stage_days(raw, first, last, lake.staging)
     locate_days(staged(spark, lake.staging), cities, first, last, lake.located)
-    batch = delivery_id(f"{folder}/geo_events_late.parquet")
-    a, b = refresh_after_late(spark, raw, late, cities, lake, batch)
+    a, b = refresh_after_late(spark, raw, late, cities, lake)
     return read_user_mart(spark, lake.user_mart).where(F.col("date").between(F.lit(a), F.lit(b)))
 
 

@@ -99,10 +99,16 @@ def table_counts(spark: SparkSession, lake: Lake, day) -> DataFrame:
 
 # --- late re-deliveries ----------------------------------------------------
 
-def delivery_id(label: str) -> str:
-    """A stable ID for one re-delivery (from its source name), so landing it
-    twice replaces it."""
-    return hashlib.sha1(label.encode()).hexdigest()[:16]
+def delivery_id(late: DataFrame) -> str:
+    """An ID made from the rows of a re-delivery, in whatever order they come.
+
+    The same delivery has the same ID again, and another one has its own even
+    if it arrives under the same file name.
+    """
+    row = F.to_json(F.struct("event", "event_type", "lat", "lon", "date"))
+    sums = [F.sum(F.xxhash64(F.lit(seed), row).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
+    found = late.agg(F.count(F.lit(1)).cast("string"), *sums).first()
+    return hashlib.sha1(":".join(str(v) for v in found).encode()).hexdigest()[:16]
 
 
 def land_late_delivery(late: DataFrame, lake: Lake, batch: str) -> None:
@@ -126,10 +132,9 @@ def touched_days(late: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in late.select("date").distinct().collect())
 
 
-def restage_late(spark: SparkSession, raw: DataFrame, late: DataFrame, lake: Lake,
-                 batch: str) -> list[dt.date]:
+def restage_late(spark: SparkSession, raw: DataFrame, late: DataFrame, lake: Lake) -> list[dt.date]:
     """Land a re-delivery and restage exactly the days it touches."""
-    land_late_delivery(late, lake, batch)
+    land_late_delivery(late, lake, delivery_id(late))
     days = touched_days(late)
     log = raw_log(spark, raw, lake)
     for first, last in _spans(days):
@@ -149,11 +154,11 @@ def _spans(days: list[dt.date]) -> list[tuple[dt.date, dt.date]]:
 
 
 def refresh_after_late(spark: SparkSession, raw: DataFrame, late: DataFrame,
-                       cities: DataFrame, lake: Lake, batch: str,
+                       cities: DataFrame, lake: Lake,
                        min_days: int = MIN_HOME_DAYS) -> tuple[dt.date, dt.date]:
     """Restage and relocate the touched days, then rebuild the user mart from
     the earliest touched day to the last delivered day."""
-    days = restage_late(spark, raw, late, lake, batch)
+    days = restage_late(spark, raw, late, lake)
     staged_rows = staged(spark, lake.staging)
     for first, last in _spans(days):
         locate_days(staged_rows, cities, first, last, lake.located)

@@ -13,7 +13,8 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def _dir_value(value) -> str:
@@ -43,22 +44,23 @@ def replace_partitions(df: DataFrame, root: str, column: str,
     """Replace every period in ``periods`` with the rows of ``df``.
 
     Uses dynamic partition overwrite, so periods outside ``periods`` are left
-    as they are; requested periods without rows are emptied.  The set of
-    periods present in ``df`` is at most ``len(periods)`` values.
+    as they are; requested periods without rows are emptied.  ``df`` is
+    computed once: the write itself notes which periods have rows.
     """
     wanted = sorted(set(periods))
     if not wanted:
         return
     scoped = df.where(df[column].isin(wanted))
-    present = {r[0] for r in scoped.select(column).distinct().collect()}
-    if present:
-        # Rebalance on the period so each period is written by few tasks
-        # (adaptive execution splits a very large period and merges small
-        # ones) instead of every task writing a file for every period.
-        (scoped.hint("rebalance", column).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column, *(split_by or []))
-         .parquet(root))
+    written = Observation()
+    # Rebalance on the period so each period is written by few tasks
+    # (adaptive execution splits a very large period and merges small
+    # ones) instead of every task writing a file for every period.
+    (scoped.hint("rebalance", column).observe(written, F.collect_set(column).alias("periods"))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column, *(split_by or []))
+     .parquet(root))
+    present = set(written.get.get("periods") or [])
     empty = df.limit(0).drop(column)
     for period in wanted:
         if period not in present:

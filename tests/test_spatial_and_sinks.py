@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.geo import great_circle_km
 from roamlake.operators.spatial import bucket, near_pairs
+from roamlake.plans.operations import Lake, restage_late
 from roamlake.plans.staging import stage_day, stage_days, staged
 from roamlake.settings import fresh_workspace
 from roamlake.sources.sinks import replace_partition, replace_partitions
@@ -86,3 +87,30 @@ def test_each_day_written_is_kept(spark):
         one = spark.createDataFrame([(dt.date(2022, 2, d), d)], "processed_dttm date, v int")
         replace_partition(one, root, "processed_dttm", dt.date(2022, 2, d))
     assert spark.read.parquet(root).count() == 2
+
+
+def test_every_late_delivery_is_kept_once(spark):
+    lake = Lake(fresh_workspace(spark, "late"))
+    first = raw(spark, [message(1, "2022-01-01 10:00:00")])
+    one = raw(spark, [message(2, "2022-01-01 11:00:00"), message(3, "2022-01-01 12:00:00", lat=None)])
+    other = raw(spark, [message(4, "2022-01-01 13:00:00")])
+    for late in (one, other, one.orderBy(F.desc("lat"))):
+        restage_late(spark, first, late, lake)
+    senders = [r[0] for r in staged(spark, lake.staging).select("event.message_from").collect()]
+    assert sorted(senders) == [1, 2, 3, 4]
+
+
+def test_range_write_computes_its_rows_once(spark):
+    root = fresh_workspace(spark, "once")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    rows = spark.range(10).selectExpr("id", "date'2022-01-01' AS date")
+    replace_partitions(rows.mapInArrow(count, "id long, date date"), root, "date",
+                       [dt.date(2022, 1, 1), dt.date(2022, 1, 2)])
+    assert seen.value == 10
+    assert spark.read.parquet(root).count() == 10
