@@ -28,7 +28,7 @@ BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "tr", "td",
 VOID = {"hr", "iframe"}
 
 SPREAD = 1.0            # standard deviation of the smoothing, in lines
-REGION_SHARE = 0.9      # share of the content lines' text that the chosen region holds
+REGION_SHARE = 0.9      # share of the content lines' text by which an article is recognised
 
 
 @dataclass
@@ -38,6 +38,7 @@ class Line:
     inside: tuple[int, ...]
     parts: list[str] = field(default_factory=list)
     tags: int = 1
+    title: bool = False
 
 
 class PageLines(HTMLParser):
@@ -46,6 +47,7 @@ class PageLines(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.articles: set[int] = set()                   # numbers of article and main elements
         self._open: list[tuple[str, int, bool]] = []      # element, number, whether left out
         self._containers = 0
         self._break()
@@ -64,9 +66,12 @@ class PageLines(HTMLParser):
                        and not inner_header and bool(ASIDE_WORDS.search(marks))))
             self._containers += 1
             self._open.append((tag, self._containers, out))
+            if tag in ("article", "main"):
+                self.articles.add(self._containers)
             self._break()
         elif tag in BLOCKS:
             self._break()
+            self.lines[-1].title = tag == "h1"
         else:
             self.lines[-1].tags += 1
             if tag == "br":
@@ -104,9 +109,10 @@ def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article's blocks in page order, one to a line; empty if there is none.
 
-    The region is the innermost container that holds nearly all text of the
-    content lines; short blocks inside it belong to the text as well.  White
-    space inside a block becomes one space.
+    The region is the outermost article or main element around nearly all text
+    of the content lines.  On a page without one it is the innermost container
+    of all content lines and titles.  Short blocks inside the region belong to
+    the text as well.  White space inside a block becomes one space.
     """
     page = PageLines()
     page.feed(html or "")
@@ -122,7 +128,10 @@ def main_text(html: str | None) -> str:
         for container in line.inside:
             held[container] = held.get(container, 0) + length
     enough = REGION_SHARE * (lengths * content).sum()
-    region = max((c for c, length in held.items() if length >= enough), default=None)
+    region = min((c for c in page.articles if held.get(c, 0) >= enough), default=None)
+    if region is None:
+        needed = (set(line.inside) for (_, line), chosen in zip(found, content) if chosen or line.title)
+        region = max(set.intersection(*needed), default=None)
     return "\n".join(text for text, line in found if region is None or region in line.inside)
 
 
