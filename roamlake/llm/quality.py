@@ -21,7 +21,7 @@ RULES = {
     "repeated_words": (0.10, 0.30),
     "repeated_lines": (0.05, 0.30),
     "capitals": (0.15, 0.50),
-    "marks_per_word": (0.40, 0.65),
+    "marked_words": (0.40, 0.65),
     "different_words": (0.0, 1.0),
     "word_length_off": (2.5, 4.5),
     "shortness": (0.0, 1.0),
@@ -37,28 +37,28 @@ def text_counts(text: Column) -> Column:
     ``n_words`` and ``word_chars`` (words are runs without ASCII white space),
     ``n_symbols``, ``n_dup_lines`` (lines with a word that equal an earlier
     line), ``n_repeat_words`` (words inside three-word windows that occur
-    twice or more), ``n_chars``, ``n_capitals`` (A to Z), ``n_marks``
-    (punctuation and digits) and ``n_different``
-    words.  A null text counts as empty.
+    twice or more), ``n_chars``, ``n_capitals`` (A to Z), ``n_marked``
+    words (with punctuation or a digit: a long number or key counts once) and
+    ``n_different`` words.  A null text counts as empty.
     """
     text = F.coalesce(text, F.lit(""))
     words = F.filter(F.split(text, f"[{SPACE}]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: F.regexp_like(line, F.lit(f"[^{SPACE}]")))
 
-    def kept(characters: str) -> Column:
-        return F.length(F.regexp_replace(text, f"[^{characters}]+", "")).cast("bigint")
+    def left(removed: str) -> Column:
+        return F.length(F.regexp_replace(text, removed, "")).cast("bigint")
 
     return F.struct(
-        F.length(F.regexp_replace(text, f"[{SPACE}]+", "")).cast("bigint").alias("word_chars"),
-        kept(SYMBOLS).alias("n_symbols"),
+        left(f"[{SPACE}]+").alias("word_chars"),
+        left(f"[^{SYMBOLS}]+").alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("bigint")
         .alias("n_dup_lines"),
         let(words, lambda w: F.struct(F.size(w).cast("bigint").alias("n_words"),
                                       F.size(F.array_distinct(w)).alias("n_different"),
                                       _repeated(w).alias("n_repeat_words"))).alias("words"),
         F.length(text).cast("bigint").alias("n_chars"),
-        kept("A-Z").alias("n_capitals"),
-        kept(MARKS).alias("n_marks"))
+        left("[^A-Z]+").alias("n_capitals"),
+        left(f"(?<=[{MARKS}])[^{SPACE}]+|[^{MARKS}]+").alias("n_marked"))
 
 
 def _repeated(words: Column) -> Column:
@@ -95,7 +95,7 @@ def measures(counts: Column) -> dict[str, Column]:
         "repeated_words": counts["words"]["n_repeat_words"] / words,
         "repeated_lines": lines / (lines + 1 + words / 20),
         "capitals": counts["n_capitals"] / counts["word_chars"],
-        "marks_per_word": counts["n_marks"] / words,
+        "marked_words": counts["n_marked"] / words,
         "different_words": F.when(counts["words"]["n_different"] < F.pow(words, 0.6), 1.0)
         .when(counts["words"]["n_different"] > F.pow(words, 0.75), 0.0).otherwise(0.5),
         "word_length_off": F.abs(counts["word_chars"] / words - 5.5),
