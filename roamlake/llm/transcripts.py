@@ -68,8 +68,9 @@ class RoleModel:
 
 def learn_roles(labelled: DataFrame, text_column: str = "text",
                 states_column: str = "states") -> RoleModel:
-    """Learn the model from transcripts with a known state for each line that is not blank.
+    """Learn the model from transcripts with a state for each line that is not blank.
 
+    A null state is unknown: neither it nor the step from it to the next line counts.
     Counts are made by Spark; one row for each pair of states and for each
     state and symbol comes back.  Transcripts whose states do not fit their
     lines are left out.
@@ -89,9 +90,9 @@ def learn_roles(labelled: DataFrame, text_column: str = "text",
     start, step, show = np.ones(STATES), np.ones((STATES, STATES)), np.ones((STATES, SYMBOLS))
     for before, state, symbol, count in counted:
         show[state, symbol] += count
-        if before < 0:
+        if before == -1:
             start[state] += count
-        else:
+        elif before is not None:
             step[before, state] += count
     return RoleModel(np.log(start / start.sum()), np.log(step / step.sum(axis=1, keepdims=True)),
                      np.log(show / show.sum(axis=1, keepdims=True)))
