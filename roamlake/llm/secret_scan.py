@@ -24,13 +24,24 @@ class Rule:
     value: int = 0
 
 
-# In the order in which spans that start together are listed.
+# A private key from its BEGIN line to its END line.  If another such line or the text's end comes
+# first, it ends with its lines of base64, of which the last may be short.  Line ends may be escaped.
+# Possessive repeats keep long texts off the stack.
+_GAP = r"""(?:[\s"'>,]|\\[nrt])"""
+PRIVATE_KEY = (r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+               r"(?:[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+               r"|(?:\s*+(?:Proc-Type|DEK-Info):[^\n]*+)*+"
+               rf"(?:(?:{_GAP}*+[A-Za-z0-9+/=]{{16,}}+)++"
+               rf"(?:{_GAP}++[A-Za-z0-9+/=]++(?=[ \t]*+(?:[\r\n\"'\\]|$)))?+)?+)")
+
+# In the order in which spans that start together are listed and secrets are replaced: a key goes
+# whole before other rules replace parts of it.
 RULES = (
+    Rule("private_key", PRIVATE_KEY, 1),
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                    r"""([A-Za-z0-9+/_.=-]+)""", 12, 2),
     Rule("access", r"AKIA[A-Z0-9]{14,}", 18),
     Rule("hex", r"[0-9a-f]{16,}", 16),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 1),
     Rule("repository_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", 40),
     Rule("chat_token", r"xox[abeoprs]-[A-Za-z0-9-]{20,}", 25),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 20),
