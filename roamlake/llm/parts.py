@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from array import array
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -56,3 +57,53 @@ def joined_ids(parts: pa.ListArray, known: Mapping[str, bytes]) -> list[memoryvi
     edges = starts[edges - edges[0]].tolist()
     data = memoryview(ids.buffers()[2] or b"").cast("B")
     return [data[a:b] for a, b in zip(edges, edges[1:])]
+
+
+# Whether a byte ends a character that is not white space: ASCII first.  Of longer
+# characters, those of two bytes from U+00C0 on are never white space.
+INK = np.array([b < 128 and not chr(b).isspace() for b in range(256)])
+
+
+def spaced_parts(texts: pa.Array) -> pa.LargeListArray:
+    """Each text cut before spaces that follow other characters; the parts joined give the text.
+
+    Tokenizers that never join characters before a space with what follows
+    find the same ids in the parts as in the whole.
+    """
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    if not len(edges) or edges[0] == edges[-1]:
+        return pa.array([[]] * len(texts), pa.large_list(pa.large_string()))
+    spaces = np.flatnonzero(data[edges[0]:edges[-1]] == 32) + edges[0]
+    spaces = spaces[spaces > edges[0] + 1]
+    before = data[spaces - 2]
+    cuts = spaces[INK[data[spaces - 1]] | ((before >= 0xC3) & (before <= 0xDF))]
+    starts = np.union1d(cuts, edges)
+    parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
+    return pa.LargeListArray.from_arrays(pa.array(np.searchsorted(starts, edges)), parts)
+
+
+# Text and ids that a Python worker remembers; workers outlive the job that filled them.
+REMEMBERED_BYTES = 48 << 20
+
+
+class PartIds(dict):
+    """Token ids of text parts, as little-endian 32-bit integers, each found once.
+
+    ``encode`` gives a part's ids.  When the parts hold too much memory, all are
+    forgotten and found anew.
+    """
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        super().__init__()
+        self._encode, self._held = encode, 0
+
+    def __missing__(self, part: str) -> bytes:
+        ids = array("I", self._encode(part)).tobytes()
+        self._held += 200 + 4 * len(part) + len(ids)
+        if self._held > REMEMBERED_BYTES:
+            self.clear()
+            self._held = 0
+        self[part] = ids
+        return ids

@@ -12,18 +12,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.llm.bpe import encode_texts
+from roamlake.llm.filter_audit import audit_orders, corpus_failures, mask_cells
 from roamlake.llm.fingerprint import as_text, likeness, order_minhash, with_next
 from roamlake.llm.html_text import extract_text
 from roamlake.llm.jaccard_join import similarity_components
 from roamlake.llm.language import identify_languages, learn_languages
 from roamlake.llm.packing import pack_pieces, token_pieces
 from roamlake.llm.quality import judge_quality
+from roamlake.llm.ranked_search import search
 from roamlake.llm.secret_scan import find_secrets
 from roamlake.llm.sharding import shard_rows
+from roamlake.llm.token_files import read_token_files, write_token_files
+from roamlake.settings import fresh_workspace
 
 SHARDS = 40
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_IN_FILES = 2
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,3 +147,23 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near duplicates, by the share of five-word shingles."""
     return similarity_components(documents(spark, folder))
+
+
+def audit_filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five corpus filters remove in each of their 120 orders, by language."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return audit_orders(mask_cells(documents(spark, folder), corpus_failures(), labels), "ABCDE")
+
+
+def search_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best: where it may have leaked."""
+    return search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def write_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token files, read back: each one's place, length and checksum."""
+    path = fresh_workspace(spark, "tokens")
+    write_token_files(documents(spark, folder), tokenizer_json("byte_bpe_50k.json"), END_IN_FILES, path)
+    return read_token_files(spark, path).select(
+        F.col("id").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
