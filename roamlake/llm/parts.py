@@ -59,33 +59,38 @@ def joined_ids(parts: pa.ListArray, known: Mapping[str, bytes]) -> list[memoryvi
     return [data[a:b] for a, b in zip(edges, edges[1:])]
 
 
-# Whether a byte ends a character that is not white space: ASCII first.  Of longer
-# characters, those of two bytes from U+00C0 on are never white space.
+# Bytes by what a cut beside them depends on.
+SPACES = np.isin(np.arange(256), np.frombuffer(b" \n", np.uint8))
+MARKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?)", np.uint8))
+LETTERS = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 INK = np.array([b < 128 and not chr(b).isspace() for b in range(256)])
 
 
-def spaced_parts(texts: pa.Array) -> pa.LargeListArray:
-    """Each text cut before spaces that follow other characters; the parts joined give the text.
+def word_parts(texts: pa.Array) -> pa.LargeListArray:
+    """Each text cut between words, and before marks that end a word; the parts joined give the text.
 
-    Tokenizers that never join characters before a space with what follows
-    find the same ids in the parts as in the whole.
+    For tokenizers that keep letters and marks apart and join a space only
+    with what follows: they find the same ids in the parts as in the whole.
+    Some such places stay uncut, all of those after characters of three bytes.
     """
     texts = pc.fill_null(texts, "").cast(pa.large_string())
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     edges = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    if not len(edges) or edges[0] == edges[-1]:
-        return pa.array([[]] * len(texts), pa.large_list(pa.large_string()))
-    spaces = np.flatnonzero(data[edges[0]:edges[-1]] == 32) + edges[0]
-    spaces = spaces[spaces > edges[0] + 1]
-    before = data[spaces - 2]
-    cuts = spaces[INK[data[spaces - 1]] | ((before >= 0xC3) & (before <= 0xDF))]
-    starts = np.union1d(cuts, edges)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[:edges[-1]]
+    at = np.flatnonzero((SPACES | MARKS)[data])
+    at = at[at > edges[0] + 1]
+    last, before = data[at - 1], data[at - 2]
+    # Characters of two bytes from U+00C0 on are no spaces, and but for two those up to U+00FF are letters.
+    cut = np.where(SPACES[data[at]], INK[last] | (before >= 0xC3) & (before <= 0xDF),
+                   LETTERS[last] | (before == 0xC3) & (last != 0x97) & (last != 0xB7))
+    starts = np.zeros(len(data) + 1, bool)
+    starts[at[cut]] = starts[edges] = True
+    starts = np.flatnonzero(starts)
     parts = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
     return pa.LargeListArray.from_arrays(pa.array(np.searchsorted(starts, edges)), parts)
 
 
 # Text and ids that a Python worker remembers; workers outlive the job that filled them.
-REMEMBERED_BYTES = 48 << 20
+REMEMBERED_BYTES = 96 << 20
 
 
 class PartIds(dict):

@@ -8,6 +8,7 @@ reader finds the lengths of four tokens at once in a table.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,48 +18,74 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.llm.parts import PartIds, joined_ids, slices, spaced_parts
+from roamlake.llm.bpe import byte_letters
+from roamlake.llm.parts import PartIds, joined_ids, slices, word_parts
 from roamlake.llm.support import stored
 
 # Bytes of each of the four tokens that a control byte describes, lowest bits first.
-LENGTHS = 1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)
+LENGTHS = (1 + (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3)).astype(np.uint8)
 
 
-def pack_ranks(ranks: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Control bytes and rank bytes of documents, and where each document's begin.
+def _described(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each document's control bytes begin, and which of the places in them hold a token.
 
-    ``edges`` are the places in ``ranks`` where documents begin, and its end.
-    The last control byte of a document may describe fewer than four tokens.
+    ``edges`` are the tokens at which documents begin, and their end.  The last
+    control byte of a document may describe fewer than four tokens.
     """
-    lengths = 1 + (ranks[:, None] >= np.array([1 << 8, 1 << 16, 1 << 24])).sum(axis=1)
     counts = np.diff(edges)
-    control_edges = np.append(0, np.cumsum(-(-counts // 4)))
-    codes = np.zeros(4 * control_edges[-1], np.uint8)
-    codes[np.arange(len(ranks)) + np.repeat(4 * control_edges[:-1] - edges[:-1], counts)] = lengths - 1
-    controls = (codes.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    data = ranks.astype("<u4").view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
-    return controls, control_edges, data, np.append(0, np.cumsum(lengths))[edges]
+    ends = np.cumsum(-(-counts // 4))
+    held = np.ones(4 * int(ends[-1]) if len(ends) else 0, bool)
+    for missing in (1, 2, 3):
+        held[4 * ends[-counts % 4 >= missing] - missing] = False
+    return np.append(0, ends), held
+
+
+def pack_ranks(ranks: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Control bytes and rank bytes of documents that begin at ``edges``, and where each document's begin."""
+    longer = [ranks >= limit for limit in (1 << 8, 1 << 16, 1 << 24) if limit <= ranks.max(initial=0)]
+    lengths = np.ones(len(ranks), np.uint8)
+    for more in longer:
+        lengths += more
+    control_edges, held = _described(edges)
+    codes = np.zeros(len(held), np.uint8)
+    codes[held] = lengths - 1
+    controls = codes[::4] | codes[1::4] << 2 | codes[2::4] << 4 | codes[3::4] << 6
+    width = 1 + len(longer)
+    data = ranks.astype("<u4", copy=False).view(np.uint8).reshape(-1, 4)[:, :width]
+    data = data[np.stack([np.ones(len(ranks), bool), *longer], axis=1)]
+    return controls, control_edges, data, np.append(0, np.cumsum(lengths, dtype=np.int64))[edges]
 
 
 def unpack_ranks(controls: np.ndarray, data: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The ranks of documents whose control and rank bytes follow one another; see :func:`pack_ranks`."""
-    counts = np.diff(edges)
-    firsts = 4 * np.append(0, np.cumsum(-(-counts // 4)))[:-1]
-    lengths = LENGTHS[controls].reshape(-1)[np.arange(edges[-1]) + np.repeat(firsts - edges[:-1], counts)]
-    starts = np.cumsum(lengths) - lengths
-    ranks = data[starts].astype(np.int64)
-    for byte in (1, 2, 3):
+    lengths = LENGTHS[controls].reshape(-1)[_described(edges)[1]]
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
+    ranks = data[starts].astype(np.uint32)
+    for byte in range(1, lengths.max(initial=0)):
         longer = np.flatnonzero(lengths > byte)
-        ranks[longer] |= data[starts[longer] + byte].astype(np.int64) << 8 * byte
+        ranks[longer] |= data[starts[longer] + byte].astype(np.uint32) << np.uint32(8 * byte)
     return ranks
 
 
+# A line break, a word with the space before it, and marks: each is split no further before merges.
+PLAIN = re.compile("(\n?)( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)|([.,;:!?)]+)")
+
+
 @lru_cache(maxsize=2)
 def _library_ids(tokenizer: str) -> PartIds:
     from tokenizers import Tokenizer
 
-    encode = Tokenizer.from_str(tokenizer).encode
-    return PartIds(lambda part: encode(part, add_special_tokens=False).ids)
+    whole = Tokenizer.from_str(tokenizer)
+    letters = {byte: letter for letter, byte in byte_letters().items()}
+    spelled = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
+
+    def encode(part: str) -> list[int]:
+        plain = PLAIN.fullmatch(part)
+        if plain:
+            return [t.id for p in plain.groups() if p for t in whole.model.tokenize(p.translate(spelled))]
+        return whole.encode(part, add_special_tokens=False).ids
+
+    return PartIds(encode)
 
 
 def _encoded(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_column: str) -> DataFrame:
@@ -69,7 +96,7 @@ def _encoded(docs: DataFrame, tokenizer: str, end_id: int, id_column: str, text_
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _library_ids(tokenizer)
         for batch in (part for whole in batches for part in slices(whole, 1)):
-            ids = joined_ids(spaced_parts(batch.column(1)), known)
+            ids = joined_ids(word_parts(batch.column(1)), known)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([b"".join((i, end)) for i in ids], pa.binary())], ["id", "ids"])
 
@@ -102,8 +129,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
                       id_column: str = "doc_id", text_column: str = "text") -> None:
     """Tokenise every text, add ``end_id`` and write the ids in ascending order of the id column.
 
-    ``tokenizer`` is the JSON of a tokenizer whose tokens hold spaces at their
-    start only.  ``path`` must not exist; it gets two Parquet tables:
+    ``tokenizer`` is the JSON of a byte-level tokenizer that keeps letters, marks
+    and spaces apart, but for a space before a word.  ``path`` must not exist; it gets two Parquet tables:
     ``documents`` with ``id, start`` (tokens of all documents before it),
     ``n_tokens, controls, ranks``, and ``tokens`` with each ``rank``'s ``token``
     and how often it occurs.  Null texts count as empty, null ids come first,
@@ -115,7 +142,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str,
     spark.createDataFrame([(rank, *row) for rank, row in enumerate(counts)],
                           "rank int, token bigint, occurrences bigint").coalesce(1).write.parquet(f"{path}/tokens")
     tokens = np.array([token for token, _ in counts], np.int64)
-    rank_of = np.zeros(tokens.max(initial=0) + 1, np.int64)
+    rank_of = np.zeros(tokens.max(initial=0) + 1, np.uint32)
     rank_of[tokens] = np.arange(len(tokens))
     starts, total = {}, 0
     for part, n in (encoded.groupBy("part").agg(F.sum(F.octet_length("ids") / 4).cast("bigint"))
