@@ -1,161 +1,46 @@
 """Nearest-city matching (1-nearest neighbour on the sphere).
 
-The valid cities reach every task as constants, so the messages are never
-shuffled or paired row by row with the cities: each message keeps the
-smallest ``(h, city_id)`` over the cities, which also breaks distance ties
-toward the lower ID.  The dimension's size is checked before it is
-shipped.  A gazetteer of up to ``UNROLL_CITIES`` cities is written into the
-expression itself (one compiled comparison per city, inside whole-stage
-code generation); a larger one is shipped once as an array value and
-scanned with a higher-order function.
+Messages are never paired with all cities.  Each is joined to its cell of an
+index that lists the few cities that can be nearest there, and the smallest
+``(h, city_id)`` of those wins, so that ties go to the lower ID.  Spark sends a
+small index to every task and shuffles by cell for a large one.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import distance_from_h, haversine_h, valid_position
-from roamlake.operators.cities import valid_cities
-from roamlake.settings import MAX_BROADCAST_CITIES
-
-UNROLL_CITIES = 64
+from roamlake.functions.geo import haversine_h
+from roamlake.operators.city_cells import ANYWHERE, cell_of, city_cells
 
 LOCATED_COLUMNS = ["user_id", "message_ts", "city_name", "timezone", "city_id",
                    "date", "event_type"]
 
 
-def city_array(cities: DataFrame, max_cities: int = MAX_BROADCAST_CITIES) -> Column:
-    """The valid cities as one array-of-structs value, after a size check."""
-    valid = valid_cities(cities)
-    n = valid.count()
-    if n > max_cities:
-        raise ValueError(
-            f"{n} valid cities exceed the broadcast bound of {max_cities}; "
-            "nearest-city matching expects a gazetteer-sized dimension")
-    packed = valid.agg(F.collect_list(F.struct(
-        "city_id", "city_name", "timezone", "rad_latitude", "rad_longitude")).alias("c"))
-    return packed.scalar()
-
-
-def nearest_city(lat_rad: Column, lon_rad: Column, cities: Column) -> Column:
-    """Struct ``(h, city_id, city_name, timezone)`` of the nearest city.
-
-    Null or NaN positions produce the lowest city ID with a null or NaN
-    ``h``; callers decide whether to keep that.
-    """
-    return F.array_min(F.transform(cities, lambda c: F.struct(
-        haversine_h(lat_rad, lon_rad, c["rad_latitude"], c["rad_longitude"]).alias("h"),
-        c["city_id"].alias("city_id"),
-        c["city_name"].alias("city_name"),
-        c["timezone"].alias("timezone"))))
-
-
-def _city_rows(cities: DataFrame) -> list | None:
-    """The valid cities as constants when the dimension is gazetteer-sized."""
-    rows = valid_cities(cities, distinct=False).limit(4 * UNROLL_CITIES + 1).collect()
-    unique = {tuple(r) for r in rows}
-    if len(rows) > 4 * UNROLL_CITIES or len(unique) > UNROLL_CITIES:
-        return None
-    names = ["city_id", "city_name", "timezone", "rad_latitude", "rad_longitude"]
-    return sorted((dict(zip(names, r)) for r in unique),
-                  key=lambda r: (r["city_id"], r["city_name"] or "", r["timezone"] or ""))
-
-
 def with_nearest_city(df: DataFrame, cities: DataFrame, lat_rad: str = "lat_rad",
                       lon_rad: str = "lon_rad", keep_invalid: bool = False,
-                      prefix: str = "", city_only: bool = False) -> DataFrame:
+                      city_only: bool = False) -> DataFrame:
     """Add ``city_id, city_name, timezone, city_h`` of the nearest valid city.
 
-    Rows with a null or NaN position get null city columns unless
-    ``keep_invalid``, which gives them the lowest valid city ID.
-    ``city_only`` keeps just the rows that receive a city; it filters on the
-    position and on the city list being non-empty, so the nearest-city scan
-    runs once per row rather than again inside a pushed-down filter.
+    ``city_h`` is the haversine of the distance.  Rows without a finite
+    position get null city columns unless ``keep_invalid``, which gives them
+    the lowest valid city ID and a null or NaN ``city_h``.  ``city_only`` keeps
+    just the rows that receive a city.
     """
     lat, lon = F.col(lat_rad), F.col(lon_rad)
-    rows = _city_rows(cities)
-    if rows is None:
-        return _with_city_array(df, cities, lat, lon, keep_invalid, prefix, city_only)
-    if city_only and not keep_invalid:
-        df = df.where(valid_position(lat, lon))
-    if not rows:
-        if city_only:
-            df = df.where(F.lit(False))
-        return (df.withColumn(prefix + "city_id", F.lit(None).cast("int"))
-                .withColumn(prefix + "city_name", F.lit(None).cast("string"))
-                .withColumn(prefix + "timezone", F.lit(None).cast("string"))
-                .withColumn(prefix + "city_h", F.lit(None).cast("double")))
-    # Rank cities by the dot product of unit vectors (the larger, the
-    # nearer: h = (1 - dot) / 2), three multiply-adds per city, so the
-    # compiled code stays small; the first city in ID order reaching the
-    # largest product wins.  The reported h is the haversine to that city.
-    la, lo = f"`{lat_rad}`", f"`{lon_rad}`"
-    df = (df.withColumn("_ux", F.expr(f"cos({la}) * cos({lo})"))
-            .withColumn("_uy", F.expr(f"cos({la}) * sin({lo})"))
-            .withColumn("_uz", F.expr(f"sin({la})")))
-    dots = []
-    for r in rows:
-        cx = math.cos(r["rad_latitude"]) * math.cos(r["rad_longitude"])
-        cy = math.cos(r["rad_latitude"]) * math.sin(r["rad_longitude"])
-        cz = math.sin(r["rad_latitude"])
-        dots.append(f"_ux * {cx!r}D + _uy * {cy!r}D + _uz * {cz!r}D")
-    first = "array_position(_ds, array_max(_ds)) - 1"
+    index, rows_at = city_cells(cities)
+    cell = cell_of(lat, lon, rows_at)
     if keep_invalid:
-        first = f"coalesce({first}, 0)"
-    else:
-        first = (f"CASE WHEN {la} IS NOT NULL AND {lo} IS NOT NULL AND NOT isnan({la}) "
-                 f"AND NOT isnan({lo}) THEN {first} END")
-
-    def const(values, render):
-        return "array(" + ", ".join(render(v) for v in values) + ")"
-
-    ids = const([r["city_id"] for r in rows], lambda v: str(int(v)))
-    names = const([r["city_name"] for r in rows], _sql_text)
-    zones = const([r["timezone"] for r in rows], _sql_text)
-    lats = const([r["rad_latitude"] for r in rows], lambda v: f"{v!r}D")
-    lons = const([r["rad_longitude"] for r in rows], lambda v: f"{v!r}D")
-    picked = (df.withColumn("_ds", F.expr("array(" + ", ".join(dots) + ")"))
-              .withColumn("_i", F.expr(f"CAST({first} AS INT)"))
-              .drop("_ds", "_ux", "_uy", "_uz"))
-    clat, clon = F.expr(f"get({lats}, _i)"), F.expr(f"get({lons}, _i)")
-    return (picked
-            .withColumn(prefix + "city_id", F.expr(f"CAST(get({ids}, _i) AS INT)"))
-            .withColumn(prefix + "city_name", F.expr(f"get({names}, _i)"))
-            .withColumn(prefix + "timezone", F.expr(f"get({zones}, _i)"))
-            .withColumn(prefix + "city_h", haversine_h(F.col(lat_rad), F.col(lon_rad), clat, clon))
-            .drop("_i"))
-
-
-def _sql_text(value) -> str:
-    """A SQL string literal (or NULL) for a city name or zone."""
-    if value is None:
-        return "CAST(NULL AS STRING)"
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _with_city_array(df, cities, lat, lon, keep_invalid, prefix, city_only):
-    best = nearest_city(lat, lon, F.col("_cities"))
-    if city_only and not keep_invalid:
-        df = df.where(valid_position(lat, lon))
-    elif not keep_invalid:
-        best = F.when(valid_position(lat, lon), best)
-    df = df.withColumn("_cities", city_array(cities))
-    if city_only:
-        df = df.where(F.size("_cities") > 0)
-    return (df.withColumn("_near", best)
-            .drop("_cities")
-            .withColumn(prefix + "city_id", F.col("_near.city_id"))
-            .withColumn(prefix + "city_name", F.col("_near.city_name"))
-            .withColumn(prefix + "timezone", F.col("_near.timezone"))
-            .withColumn(prefix + "city_h", F.col("_near.h"))
-            .drop("_near"))
-
-
-def nearest_city_distance_km(h: Column) -> Column:
-    return distance_from_h(h)
+        cell = F.coalesce(cell, F.lit(ANYWHERE))
+    index = index.select(F.col("cell").alias("_cell"), F.col("cities").alias("_cities"))
+    nearest = F.array_min(F.transform("_cities", lambda c: F.struct(
+        haversine_h(lat, lon, c["rad_latitude"], c["rad_longitude"]).alias("h"),
+        c["city_id"].alias("city_id"), c["city_name"].alias("city_name"), c["timezone"].alias("timezone"))))
+    return (df.withColumn("_cell", cell).join(index, "_cell", "inner" if city_only else "left")
+            .withColumn("_near", nearest)
+            .select(*df.columns, "_near.city_id", "_near.city_name", "_near.timezone",
+                    F.col("_near.h").alias("city_h")))
 
 
 def locate_messages(messages: DataFrame, cities: DataFrame,

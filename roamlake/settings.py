@@ -12,10 +12,6 @@ RADIUS_KM = 1000.0          # recommendation radius
 NEARBY_RADIUS_KM = 1.0      # radius of the "users close to each other" report
 EARTH_RADIUS_KM = 6371.0    # sphere used for every great-circle distance
 
-# Largest city dimension that is broadcast to every task for nearest-city
-# matching.  The dimension is a fixed gazetteer; beyond this it is refused.
-MAX_BROADCAST_CITIES = 50_000
-
 EVENT_TYPES = ("message", "reaction", "subscription")
 
 
