@@ -15,8 +15,10 @@ from roamlake.operators.mobility import (current_city, home_as_of, home_city,
                                          presence_streaks, travel_route,
                                          with_city_and_time)
 from roamlake.operators.normalize import messages
+from roamlake.plans.layers import build_user_mart
 from roamlake.plans.locating import located_for_days
-from roamlake.plans.user_mart import (build_user_mart_day, build_user_mart_days,
+from roamlake.plans.operations import Lake
+from roamlake.plans.user_mart import (build_user_mart_days, build_user_mart_literal,
                                       city_name_lookup, read_user_mart)
 from roamlake.settings import MIN_HOME_DAYS, fresh_workspace
 
@@ -133,24 +135,26 @@ SELECT h.user_id, h.home_city_id, n.city_name AS home_city, h.streak_start, h.st
 FROM home h JOIN names n ON n.city_id = h.home_city_id"""
 
 
-def _user_mart_day(spark, folder, day, mode):
-    raw = inputs.events(spark, folder)
-    d = slices.as_date(day) if day else inputs.report_day(raw)
-    root = fresh_workspace(spark, "user_mart")
-    build_user_mart_day(spark, raw, inputs.cities(spark, folder), d, f"{root}/user_mart",
-                        f"{root}/located_messages", MIN_HOME_DAYS, mode)
-    return read_user_mart(spark, f"{root}/user_mart", literal=(mode == "literal")).where(
-        F.col("date") == F.lit(d))
+def user_mart_day(spark: SparkSession, folder: str, day=None, root: str | None = None) -> DataFrame:
+    """Build and store the user mart of one day (default: the latest day).
 
-
-def user_mart_day(spark: SparkSession, folder: str, day=None) -> DataFrame:
-    """Build and store the user mart of one day (default: the latest day)."""
-    return _user_mart_day(spark, folder, day, "corrected")
+    With a ``root`` that holds the layers of earlier runs, only the days that
+    they lack are read.
+    """
+    d = _day(spark, folder, day)
+    lake = Lake(root or fresh_workspace(spark, "lake"))
+    build_user_mart(spark, inputs.events(spark, folder), inputs.cities(spark, folder), d, lake)
+    return read_user_mart(spark, lake.user_mart).where(F.col("date") == F.lit(d))
 
 
 def user_mart_day_literal(spark: SparkSession, folder: str, day=None) -> DataFrame:
     """The legacy user mart of one day: home from all stored days, no local time."""
-    return _user_mart_day(spark, folder, day, "literal")
+    raw = inputs.events(spark, folder)
+    d = slices.as_date(day) if day else inputs.report_day(raw)
+    root = fresh_workspace(spark, "user_mart")
+    build_user_mart_literal(spark, raw, inputs.cities(spark, folder), d, f"{root}/user_mart",
+                            f"{root}/located_messages")
+    return read_user_mart(spark, f"{root}/user_mart", literal=True).where(F.col("date") == F.lit(d))
 
 
 USER_MART_SQL = f"""

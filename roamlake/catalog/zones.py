@@ -16,7 +16,11 @@ from roamlake.operators.mobility import with_city_and_time
 from roamlake.operators.zones import (attributed_counts, daily_actor_counts, message_counts,
                                       new_user_counts, with_periods, zone_mart,
                                       zone_mart_literal)
+from roamlake.plans.layers import (build_zone_mart, locate_missing, merge_first_messages,
+                                   read_zone_mart, refresh_zone_mart)
 from roamlake.plans.locating import located_for_days, store_located
+from roamlake.plans.operations import Lake
+from roamlake.plans.staging import stage_days, staged
 from roamlake.settings import fresh_workspace
 from roamlake.sources.sinks import replace_partition, replace_partitions
 
@@ -85,6 +89,30 @@ def zone_mart_backfill(spark: SparkSession, folder: str, first=None, last=None)
     return _read_zone_mart(spark, f"{root}/zone_mart").where(F.col("month").isin(months))
 
 
+def zone_mart_from_located(spark: SparkSession, folder: str, any_day=None, root: str | None = None) -> DataFrame:
+    """The zone mart of one month (default: the latest) from the stored layers under ``root``.
+
+    Days that the located layer lacks are located and added first.  Without a
+    ``root`` the layers start empty in a fresh folder.
+    """
+    raw, m = _month(spark, folder, any_day)
+    lake = Lake(root or fresh_workspace(spark, "lake"))
+    build_zone_mart(spark, raw, inputs.cities(spark, folder), [m], lake)
+    return read_zone_mart(spark, lake).where(F.col("month") == F.lit(m))
+
+
+def refresh_zone_mart_after_late_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the zone mart of all months, take in the late re-delivery and
+    rewrite the months that it changes; return the whole mart."""
+    raw, cities = inputs.events(spark, folder), inputs.cities(spark, folder)
+    lake = Lake(fresh_workspace(spark, "lake"))
+    first, last = inputs.delivery_span(raw)
+    stage_days(raw, first, last, lake.staging)
+    build_zone_mart(spark, staged(spark, lake.staging), cities, slices.month_range(first, last), lake)
+    refresh_zone_mart(spark, raw, inputs.late_events(spark, folder), cities, lake)
+    return read_zone_mart(spark, lake)
+
+
 _PERIODS = "CAST(date_trunc('month', date) AS DATE) AS month, CAST(date_trunc('week', date) AS DATE) AS week"
 _M = f"CAST(date_trunc('month', {LAST_DAY}) AS DATE)"
 
@@ -132,6 +160,9 @@ j AS (
 
 ZONE_MART_BACKFILL_SQL = ZONE_MART_SQL.replace("month = " + _M, "month IS NOT NULL")
 
+REFRESHED_ZONE_MART_SQL = ZONE_MART_BACKFILL_SQL.replace(
+    "FROM geo_events", "FROM (SELECT * FROM geo_events UNION ALL SELECT * FROM geo_events_late)")
+
 ZONE_MART_LITERAL_SQL = f"""
 WITH {LOCATED_LITERAL},
 mm AS (SELECT *, {_PERIODS} FROM located_lit
@@ -213,12 +244,18 @@ SELECT zone_id, week, month, week_message,
 FROM msgs"""
 
 
-def zone_new_users(spark: SparkSession, folder: str, any_day=None) -> DataFrame:
-    """Users whose first-ever message fell in each zone and week of a month."""
+def zone_new_users(spark: SparkSession, folder: str, any_day=None, root: str | None = None) -> DataFrame:
+    """Users whose first-ever message fell in each zone and week of a month.
+
+    Reads the table of first messages under ``root``, brought up to date with
+    the days that it lacks; without a ``root`` it starts empty in a fresh folder.
+    """
     raw, m = _month(spark, folder, any_day)
-    history = located_for_days(raw, inputs.cities(spark, folder), city_only=True)
+    lake = Lake(root or fresh_workspace(spark, "lake"))
+    locate_missing(spark, raw, inputs.cities(spark, folder), lake)
+    firsts, _ = merge_first_messages(spark, lake)
     zm = Window.partitionBy("zone_id", "month")
-    return (new_user_counts(history).where(F.col("month") == F.lit(m))
+    return (new_user_counts(slices.in_month(firsts, m))
             .select("zone_id", "week", "month", "week_user",
                     F.sum("week_user").over(zm).alias("month_user")))
 

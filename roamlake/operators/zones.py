@@ -45,18 +45,21 @@ def message_counts(located: DataFrame) -> DataFrame:
 
 
 def first_messages(located: DataFrame) -> DataFrame:
-    """Each user's first located message with a time: ``user_id, city_id, date``.
+    """Each user's first located message with a time: ``user_id, message_ts, city_id, date``.
 
     Earliest by time, ties to the lower city ID.
     """
     lm = located.where(F.col("city_id").isNotNull() & F.col("message_ts").isNotNull())
     return (lm.groupBy("user_id").agg(F.min(F.struct("message_ts", "city_id", "date")).alias("f"))
-            .select("user_id", F.col("f.city_id").alias("city_id"), F.col("f.date").alias("date")))
+            .select("user_id", "f.message_ts", "f.city_id", "f.date"))
 
 
-def new_user_counts(located: DataFrame) -> DataFrame:
-    """Users per (zone, month, week) of their first-ever located message."""
-    return (with_periods(first_messages(located))
+def new_user_counts(firsts: DataFrame) -> DataFrame:
+    """Users per (zone, month, week) of their first-ever located message.
+
+    ``firsts`` comes from :func:`first_messages`.
+    """
+    return (with_periods(firsts)
             .groupBy(F.col("city_id").alias("zone_id"), "month", "week")
             .agg(F.count(F.lit(1)).alias("week_user")))
 
@@ -96,15 +99,20 @@ MART_COLUMNS = ["zone_id", "week", "month", "month_reaction", "week_reaction",
 
 
 def zone_mart(events: DataFrame, located: DataFrame, located_history: DataFrame) -> DataFrame:
+    """The zone mart for every month present in ``located``, with new users from all of history."""
+    return zone_mart_with(events, located, first_messages(located_history))
+
+
+def zone_mart_with(events: DataFrame, located: DataFrame, firsts: DataFrame) -> DataFrame:
     """The zone mart for every month present in ``located``.
 
-    ``events`` and ``located`` cover the months to report; ``located_history``
-    covers all days, for users' first-ever messages.  One row per
-    (zone, month, week) with located messages; months are sums of weeks.
+    ``events`` and ``located`` cover the months to report; ``firsts`` holds
+    every user's first-ever message.  One row per (zone, month, week) with
+    located messages; months are sums of weeks.
     """
     msgs = message_counts(located)
     months = msgs.select("month").distinct()
-    users = new_user_counts(located_history).join(F.broadcast(months), "month")
+    users = new_user_counts(firsts).join(F.broadcast(months), "month")
     acts = attributed_counts(events, located)
     keys = ["zone_id", "month", "week"]
     mart = (msgs.join(acts, keys, "left").join(users, keys, "left")

@@ -10,7 +10,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +24,7 @@ from roamlake.plans.staging import stage_day, stage_days, staged
 from roamlake.plans.user_mart import (read_user_mart, user_mart_range,
                                       write_user_mart_days)
 from roamlake.settings import MIN_HOME_DAYS, RADIUS_KM
-from roamlake.sources.sinks import replace_partition
+from roamlake.sources.sinks import read_or_empty, replace_partition
 
 
 class Lake:
@@ -50,6 +49,18 @@ class Lake:
     def user_mart(self) -> str:
         return f"{self.root}/user_mart"
 
+    @property
+    def zone_mart(self) -> str:
+        return f"{self.root}/zone_mart"
+
+    @property
+    def first_messages(self) -> str:
+        return f"{self.root}/first_messages"
+
+    @property
+    def streaks(self) -> str:
+        return f"{self.root}/streaks"
+
     @property
     def recommendations(self) -> str:
         return f"{self.root}/recommendations"
@@ -175,12 +186,7 @@ _PROGRESS = T.StructType([T.StructField("day", T.DateType()),
 
 
 def completed_days(spark: SparkSession, path: str, run: str) -> set[dt.date]:
-    try:
-        done = spark.read.schema(_PROGRESS).parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return set()
-        raise
+    done = read_or_empty(spark, path, _PROGRESS)
     return {r[0] for r in done.where(F.col("run") == run).select("day").distinct().collect()}
 
 
@@ -319,13 +325,7 @@ def home_from_state(state: DataFrame, min_days: int = MIN_HOME_DAYS) -> DataFram
 
 
 def stored_state_days(spark: SparkSession, root: str) -> list[dt.date]:
-    try:
-        df = spark.read.schema(T.StructType(STREAK_STATE.fields + [
-            T.StructField("through", T.DateType())])).parquet(root)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return []
-        raise
+    df = read_or_empty(spark, root, T.StructType(STREAK_STATE.fields + [T.StructField("through", T.DateType())]))
     return sorted(r[0] for r in df.select("through").distinct().collect())
 
 

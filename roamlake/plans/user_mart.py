@@ -57,26 +57,13 @@ def user_mart_literal(located_literal: DataFrame, cities: DataFrame, day,
     return user_mart(day_rows, homes, with_local_time=False)
 
 
-def build_user_mart_day(spark: SparkSession, events: DataFrame, cities: DataFrame, day,
-                        root: str, located_root: str, min_days: int = MIN_HOME_DAYS,
-                        mode: str = "corrected") -> None:
-    """Locate the history into ``located_root``, then store the user mart of
-    ``day`` from it, replacing ``date=day`` only.
-
-    The legacy rules read every stored day (later ones included) and use
-    the legacy locating rules.
-    """
+def build_user_mart_literal(spark: SparkSession, events: DataFrame, cities: DataFrame, day,
+                            root: str, located_root: str, min_days: int = MIN_HOME_DAYS) -> None:
+    """Locate every day by the legacy rules, then store the legacy user mart of ``day``."""
     d = slices.as_date(day)
-    if mode == "literal":
-        first, last = events.agg(F.min("date"), F.max("date")).first()
-        located = store_located(spark, events, cities, first, last, located_root, "literal")
-        rows = user_mart_literal(located, cities, d, min_days)
-    else:
-        first = events.agg(F.min("date")).first()[0]
-        located = store_located(spark, slices.up_to_day(events, d), cities, first, d,
-                                located_root)
-        rows = user_mart_range(located, cities, d, d, min_days)
-    replace_partition(rows, root, "date", d)
+    first, last = events.agg(F.min("date"), F.max("date")).first()
+    located = store_located(spark, events, cities, first, last, located_root, "literal")
+    replace_partition(user_mart_literal(located, cities, d, min_days), root, "date", d)
 
 
 def build_user_mart_days(spark: SparkSession, events: DataFrame, cities: DataFrame, first,

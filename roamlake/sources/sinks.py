@@ -13,8 +13,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _dir_value(value) -> str:
@@ -68,3 +70,13 @@ def replace_partitions(df: DataFrame, root: str, column: str,
             if split_by:
                 writer = writer.partitionBy(*split_by)
             writer.parquet(f"{root}/{column}={_dir_value(period)}")
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if nothing was written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
