@@ -1,9 +1,10 @@
 """Exact n-gram Jaccard join: count vectors in an R-tree bound overlaps, sets verify them.
 
 Two sets as similar as ``PART / WHOLE`` share an item among the first quarter
-of their items in any common order.  Those items deal the sets to groups; in a
-group, an R-tree over count vectors leaves the sets that may have a partner.
-Those are compared whole, and their links join into components.
+of their items in any common order.  Those items deal the sets to groups; long
+sets, which share passages with many others, are dealt by whole parts instead.
+In a group, an R-tree over count vectors leaves the sets that may have a
+partner.  Those are compared whole, and their links join into components.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.llm.parts import slices, whole_groups
-from roamlake.llm.shingles import shingle_sets
+from roamlake.llm.shingles import MIX, mixed, shingle_sets
 from roamlake.llm.support import stored
 from roamlake.operators.social import connected_components
 
@@ -30,6 +31,8 @@ FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
 BLOCK = 1024            # most sets of a block; two blocks are compared in one task
 BLOCK_ITEMS = 1 << 21   # most items of a block, unless one set has more
+LONG = 1500             # items of a set from which its count vector says little about other sets
+CLASS = 1.34            # sizes of a class of long sets: linked sets lie in one class or two adjacent ones
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
@@ -127,8 +130,31 @@ def _bucket(items: np.ndarray) -> np.ndarray:
     return (items >> np.uint64(64 - ORDER_BITS)).astype(np.int64)
 
 
+def shared_parts(items: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """Hashes of parts of a long set, of which every set linked with it has one as well.
+
+    The range of hashes is cut into parts.  Linked sets differ in at most a
+    seventh of their items taken together, a third of either set, and so in no
+    more parts.  As with single items, that many parts and one more are enough
+    in any common order; parts that hold a frequent item alone come last.  The
+    cut depends on the size class, and a set uses those of its own class and of
+    the next, so that adjacent classes meet.
+    """
+    own = int(math.log(len(items), CLASS))
+    found = []
+    for size_class in (own, own + 1):
+        parts = np.uint64(0.5 * CLASS ** size_class)
+        part = (items >> np.uint64(32)) * parts >> np.uint64(32)
+        starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
+        alone = np.diff(starts, append=len(items)) == 1
+        frequent = np.where(alone, order[_bucket(items[starts])], 0)
+        hashes = mixed(np.add.reduceat(mixed(items), starts) + part[starts] * MIX + np.uint64(size_class))
+        found.append(hashes[np.argsort(frequent, kind="stable")[:len(items) // 3 + 1]])
+    return np.concatenate(found)
+
+
 def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, int]]) -> DataFrame:
-    """Each set's first items, rare ones first: ``item, node``."""
+    """What deals each set to groups, ``item, node``: its first items, rare ones first, or its parts."""
     buckets, seen = (np.array(x, np.int64) for x in (zip(*frequent) if frequent else ((), ())))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,9 +168,14 @@ def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, in
                 if node is None or node in done:
                     continue
                 done.add(node)
-                count = len(found) - -(-PART * len(found) // WHOLE) + 1
-                items.append(found[np.argsort(order[_bucket(found)], kind="stable")[:count]])
-                nodes.append(np.full(len(items[-1]), node))
+                keys = []
+                if PART * len(found) < WHOLE * LONG:
+                    count = len(found) - -(-PART * len(found) // WHOLE) + 1
+                    keys.append(found[np.argsort(order[_bucket(found)], kind="stable")[:count]])
+                if len(found) >= LONG:
+                    keys.append(shared_parts(found, order))
+                items += keys
+                nodes.append(np.full(sum(map(len, keys)), node))
             if len(done) > 1_000_000:
                 done.clear()
             yield pa.RecordBatch.from_arrays(
@@ -201,7 +232,7 @@ def _narrowed(possible: DataFrame, sets: DataFrame) -> DataFrame:
     """The possible edges without the pairs that fine count vectors rule out."""
     def end(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("counts").alias(f"{name}_counts"),
-                           (F.octet_length("items") / 4).cast("bigint").alias(f"{name}_size"))
+                           (F.octet_length("items") / 8).cast("bigint").alias(f"{name}_size"))
 
     pairs = possible.where("pair and src <> dst").select("src", "dst").join(end("src"), "src").join(end("dst"), "dst")
     return (pairs.mapInArrow(_still_possible, "src bigint, dst bigint")
@@ -248,8 +279,7 @@ def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFr
     """``node, items, counts`` for the sets whose node falls in a wanted bucket, once for each task.
 
     The filter has one bit for each bucket.  It lets some other sets pass,
-    which the join that follows drops, and spares moving the texts.  Items
-    keep 32 bits: two sets are compared at a time, not all sets.
+    which the join that follows drops, and spares moving the texts.
     """
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(wanted).astype(bool)
@@ -260,7 +290,7 @@ def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFr
                 node = _node(items)
                 if node is not None and node not in done and passes[(node % (1 << 64)) >> (64 - ORDER_BITS)]:
                     done.add(node)
-                    found[node] = (items & np.uint64(0xFFFFFFFF)).astype(np.uint32).tobytes()
+                    found[node] = items.tobytes()
                     counts.append(_counts(items, FINE_GROUPS))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary()),
@@ -278,7 +308,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
         pairs = []
         for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
-            sets = [np.frombuffer(items[i].as_buffer(), np.uint32) for i in range(first, last)]
+            sets = [np.frombuffer(items[i].as_buffer(), np.uint64) for i in range(first, last)]
             pairs += [(int(node[first + a]), int(node[first + b])) for a, b in linked(sets)]
         if pairs:
             src, dst = zip(*pairs)
