@@ -71,33 +71,25 @@ def channel_pairs(subs: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame, checkpoint=None) -> DataFrame:
     """Label each vertex with the smallest vertex ID of its component.
 
-    ``edges`` holds undirected edges ``src, dst``.  Each round a vertex
-    takes the smallest label among itself and its neighbours, then jumps to
-    its label's label (pointer jumping), which shortens long chains
-    quickly.  Lineage is cut every round with ``checkpoint`` (a function
-    DataFrame -> DataFrame), so the plan stays small however many rounds run.
+    ``edges`` holds undirected edges ``src, dst``.  Each round, all vertices of
+    one label look for the smallest label among their neighbours and take it
+    together, then that label's own new label.  Whole groups merge at once, so
+    the rounds grow with the logarithm of the graph's size, not with the
+    length of its chains.  Lineage is cut every round with ``checkpoint`` (a
+    function DataFrame -> DataFrame), so the plan stays small.
     """
-    both = (edges.select("src", "dst")
-            .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct())
-    labels = (both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("label"))
-              .withColumnRenamed("src", "node"))
-    if checkpoint:
-        both = checkpoint(both)
-        labels = checkpoint(labels)
-    changed = 1
-    while changed:
-        neigh = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
-                 .groupBy("src").agg(F.min("label").alias("nlabel"))
-                 .withColumnRenamed("src", "node"))
-        step = (labels.join(neigh, "node", "left")
-                .select("node", F.least("label", F.coalesce("nlabel", "label")).alias("label")))
-        jump = (step.join(step.select(F.col("node").alias("label"),
-                                      F.col("label").alias("label2")), "label", "left")
-                .select("node", F.least("label", F.coalesce("label2", "label")).alias("label")))
-        if checkpoint:
-            jump = checkpoint(jump)
-        changed = (jump.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jump
-    return labels
+    cut = checkpoint or (lambda df: df)
+    both = cut(edges.select("src", "dst")
+               .union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+               .distinct())
+    labels = cut(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.col("src")).alias("label")))
+    while True:
+        near = (both.join(labels.withColumnRenamed("node", "dst"), "dst")
+                .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("near")))
+        groups = cut(labels.join(near, "node").groupBy("label")
+                     .agg(F.least(F.min("near"), F.col("label")).alias("next")))
+        if not groups.where("next < label").limit(1).count():
+            return labels
+        after = groups.select(F.col("label").alias("next"), F.col("next").alias("after"))
+        groups = groups.join(after, "next", "left").select("label", F.coalesce("after", "next").alias("next"))
+        labels = cut(labels.join(groups, "label").select("node", F.col("next").alias("label")))
