@@ -232,7 +232,7 @@ def _narrowed(possible: DataFrame, sets: DataFrame) -> DataFrame:
     """The possible edges without the pairs that fine count vectors rule out."""
     def end(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("counts").alias(f"{name}_counts"),
-                           (F.octet_length("items") / 8).cast("bigint").alias(f"{name}_size"))
+                           F.col("size").alias(f"{name}_size"))
 
     pairs = possible.where("pair and src <> dst").select("src", "dst").join(end("src"), "src").join(end("dst"), "dst")
     return (pairs.mapInArrow(_still_possible, "src bigint, dst bigint")
@@ -275,29 +275,32 @@ def _filter_bucket(node: Column) -> Column:
     return F.shiftrightunsigned(node, 64 - ORDER_BITS).cast("int")
 
 
-def _whole_sets(docs: DataFrame, text_column: str, wanted: np.ndarray) -> DataFrame:
-    """``node, items, counts`` for the sets whose node falls in a wanted bucket, once for each task.
+def _chosen_sets(docs: DataFrame, text_column: str, wanted: np.ndarray, fine: bool) -> DataFrame:
+    """The sets whose node falls in a wanted bucket, once for each task that holds them.
 
+    Columns: ``node, size, counts`` with ``fine`` vectors, else ``node, items``.
     The filter has one bit for each bucket.  It lets some other sets pass,
     which the join that follows drops, and spares moving the texts.
     """
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["node", "size", "counts"] if fine else ["node", "items"]
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(wanted).astype(bool)
         done: set[int] = set()
         for batch in (part for every in batches for part in slices(every, 0)):
-            found, counts = {}, []
+            nodes, sizes, data = [], [], []
             for items in shingle_sets(batch.column(0), SHINGLE):
                 node = _node(items)
                 if node is not None and node not in done and passes[(node % (1 << 64)) >> (64 - ORDER_BITS)]:
                     done.add(node)
-                    found[node] = items.tobytes()
-                    counts.append(_counts(items, FINE_GROUPS))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.binary()),
-                 pa.array(counts, pa.binary())], ["node", "items", "counts"])
+                    nodes.append(node)
+                    sizes.append(len(items))
+                    data.append(_counts(items, FINE_GROUPS) if fine else items.tobytes())
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns if fine else columns[::2], names)
 
     return docs.select(text_column).mapInArrow(
-        whole, "node bigint, items binary, counts binary").dropDuplicates(["node"])
+        choose, "node bigint, size bigint, counts binary" if fine else "node bigint, items binary")
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -368,10 +371,12 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
     wanted = np.zeros(1 << ORDER_BITS, bool)
     ends = possible.where("src <> dst").select(F.explode(F.array("src", "dst")).alias("node"))
     wanted[[r[0] for r in ends.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
-    sets = stored(_whole_sets(docs, text_column, np.packbits(wanted)))
-    families = stored(_families(stored(_narrowed(possible, sets)), nodes))
-    links = stored(families.join(sets.select("node", "items"), "node")
-                   .repartition("group").sortWithinPartitions("group")
+    wanted = np.packbits(wanted)
+    vectors = stored(_chosen_sets(docs, text_column, wanted, fine=True).dropDuplicates(["node"]))
+    families = stored(_families(stored(_narrowed(possible, vectors)), nodes))
+    # Whole sets are large: they are taken from the texts again rather than stored, and move by node and by group.
+    links = stored(families.join(_chosen_sets(docs, text_column, wanted, fine=False), "node")
+                   .dropDuplicates(["group", "node"]).repartition("group").sortWithinPartitions("group")
                    .mapInArrow(_links, "src bigint, dst bigint").distinct())
     labels = connected_components(links, stored)
     least = (labels.join(nodes, "node").groupBy("label").agg(F.min("least").alias("component_id"))

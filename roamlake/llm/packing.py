@@ -17,7 +17,7 @@ from roamlake.llm.parts import joined_ids, slices
 from roamlake.llm.support import placed, stored
 
 # Most words and word parts whose token ids a Python worker remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 
 PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint"
 

@@ -147,7 +147,7 @@ def spans(text: Column, rule: Rule, order: int) -> Column:
     values = F.regexp_extract_all(text, pattern, F.lit(rule.value))
     steps = F.zip_with(F.split(text, rule.pattern, -1), F.concat(F.array(F.lit("")), matches),
                        lambda between, match: F.length(between) + F.length(match))
-    found = let(matches, lambda m: let(_before(steps), lambda starts: F.zip_with(
+    found = let(matches, lambda m: let(let(steps, _before), lambda starts: F.zip_with(
         F.transform(m, lambda match, i: F.struct(
             (F.get(starts, i + 1)).alias("start"), F.lit(order).alias("order"),
             (F.get(starts, i + 1) + F.length(match)).alias("end"), F.lit(rule.kind).alias("kind"))),
