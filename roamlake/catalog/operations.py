@@ -15,7 +15,7 @@ from roamlake.catalog.social import RECOMMEND_DAY_SQL
 from roamlake.catalog.locating import LOCATE_DAY_SQL
 from roamlake.catalog.sqlparts import LAST_DAY
 from roamlake.operators import slices
-from roamlake.plans.locating import locate_days, located_for_days
+from roamlake.plans.locating import locate_days, store_located
 from roamlake.plans.operations import (Lake, carry_streaks, home_from_state,
                                        refresh_after_late, restage_late, run_day,
                                        upsert_latest_city)
@@ -92,15 +92,14 @@ REFRESH_USER_MART_SQL = user_mart_range_sql(
     log=_BOTH)
 
 
-def current_city_upsert(spark: SparkSession, folder: str, days_per_merge: int = 7) -> DataFrame:
-    """Merge located messages into a latest-city table in delivery order,
-    ``days_per_merge`` delivery days per merge; return the final table."""
+def current_city_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge located messages into a latest-city table, one delivery day after
+    the other; return the final table."""
     raw = inputs.events(spark, folder)
     first, last = inputs.delivery_span(raw)
-    located = located_for_days(raw, inputs.cities(spark, folder), city_only=True)
     root = fresh_workspace(spark, "latest_city")
-    return upsert_latest_city(spark, located, slices.day_range(first, last), root,
-                              days_per_merge)
+    located = store_located(spark, raw, inputs.cities(spark, folder), first, last, f"{root}/located")
+    return upsert_latest_city(spark, located, slices.day_range(first, last), f"{root}/table")
 
 
 CURRENT_CITY_UPSERT_SQL = f"""
@@ -114,18 +113,14 @@ WHERE rn = 1"""
 def home_city_incremental(spark: SparkSession, folder: str, day=None,
                           min_days: int = MIN_HOME_DAYS) -> DataFrame:
     """Carry presence streaks forward day by day and give the home city as of
-    a day (default: the latest).  The state is stored after every processed
-    block; the run first processes all but the last two weeks in weekly
-    blocks, then resumes from that stored state one day at a time."""
+    a day (default: the latest).  The state is stored after every day."""
     raw = inputs.events(spark, folder)
     cities = inputs.cities(spark, folder)
     first, last = inputs.delivery_span(raw)
     d = slices.as_date(day) if day else last
-    located = located_for_days(slices.up_to_day(raw, d), cities, city_only=True)
     root = fresh_workspace(spark, "streak_state")
-    midway = max(first, d - dt.timedelta(days=14))
-    carry_streaks(spark, located, first, midway, root, block_days=7, min_days=min_days)
-    state = carry_streaks(spark, located, first, d, root, block_days=1, min_days=min_days)
+    located = store_located(spark, raw, cities, first, d, f"{root}/located")
+    state = carry_streaks(spark, located, first, d, f"{root}/state", min_days=min_days)
     names = F.broadcast(city_name_lookup(cities)).withColumnRenamed("city_id", "home_city_id")
     return (home_from_state(state, min_days).join(names, "home_city_id")
             .select("user_id", "home_city_id", F.col("city_name").alias("home_city"),

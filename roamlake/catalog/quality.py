@@ -8,20 +8,18 @@ from roamlake.catalog import inputs
 from roamlake.catalog.events import FLAT
 from roamlake.catalog.sqlparts import EVENT_TIME, parse_id
 from roamlake.operators.quality import (REASON_CODES, arrival_lag, quality_by_day,
-                                        split_valid, volume_by_day_type)
+                                        volume_by_day_type)
+from roamlake.plans.validation import store_validated_events
 from roamlake.settings import fresh_workspace
 from roamlake.sources.events import flatten_payload
 
 
 def validate_raw_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Split the raw log into clean and quarantined rows; store both and
-    return the quarantined rows with their reasons."""
-    bad, clean = split_valid(inputs.events(spark, folder))
-    root = fresh_workspace(spark, "validated")
-    bad.write.mode("overwrite").partitionBy("date").parquet(f"{root}/quarantine")
-    clean.write.mode("overwrite").partitionBy("date").parquet(f"{root}/clean")
-    stored = spark.read.schema(bad.schema).parquet(f"{root}/quarantine")
-    return flatten_payload(stored, "reasons")
+    """Split the raw log into clean and quarantined rows; store both with the
+    counts per reason and return the quarantined rows with their reasons."""
+    quarantined, _ = store_validated_events(spark, inputs.events(spark, folder),
+                                            fresh_workspace(spark, "validated"))
+    return flatten_payload(quarantined, "reasons")
 
 
 _FLAGS = f"""

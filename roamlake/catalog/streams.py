@@ -17,6 +17,7 @@ from roamlake.catalog.events import DEDUPE_SQL
 from roamlake.catalog.operations import CURRENT_CITY_UPSERT_SQL
 from roamlake.catalog.sqlparts import LOCATED
 from roamlake.catalog.zones import ZONE_DAU_SQL
+from roamlake.functions.timezones import hour_of
 from roamlake.plans.operations import Lake
 from roamlake.plans.staging import stage_days
 from roamlake.settings import fresh_workspace
@@ -83,7 +84,7 @@ def stream_zone_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     cities = inputs.cities(spark, folder)
     log, ckpt = f"{lake.root}/zone_hourly_log", f"{lake.root}/_checkpoints/zone_hourly"
     keys = {"zone_id": F.col("city_id"),
-            "window_start": F.date_trunc("hour", F.col("message_ts")).cast("timestamp_ntz")}
+            "window_start": hour_of("message_ts")}
     schema = [T.StructField("zone_id", T.IntegerType()),
               T.StructField("window_start", T.TimestampNTZType())]
     result = None

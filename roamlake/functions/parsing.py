@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A UTC offset at the end of time text ('Z', '+10:00', '-0330').
-_OFFSET_AT_END = r"(Z|[+-]\d{2}:?\d{2})\s*$"
+# A date and a time with something after it: an offset or region ('Z', '+10', '-0330', 'Asia/Tokyo').
+_ZONED = r"-\d{1,2}[T ]\d{1,2}:\d{1,2}:\d{1,2}(\.\d*)?\s*[^\s\d.]"
 # A whole integer with optional sign, surrounded by optional white space.
 _INTEGER_TEXT = r"^\s*([+-]?\d+)\s*$"
 
 
-def parse_utc_time(text: Column) -> Column:
-    """Parse event time text into a UTC ``timestamp_ntz``.
+def utc_time(text: str) -> Column:
+    """The SQL expression ``text`` read as event time, a UTC ``timestamp_ntz``.
 
-    Text without an offset is UTC already; an explicit offset is applied, so
-    ``2022-01-01T11:09:20+10:00`` becomes ``2022-01-01 01:09:20``.  Anything
-    Spark cannot read as a timestamp (``n/a``, empty text, impossible dates)
-    gives null.  The session time zone plays no part.
+    Text without an offset is UTC already; an explicit offset or region name
+    is applied, so ``2022-01-01T11:09:20+10`` becomes ``2022-01-01 01:09:20``.
+    Text without a date, or that Spark cannot read as a timestamp (``n/a``,
+    empty text, impossible dates), gives null.  The session time zone plays
+    no part.
     """
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    instant = F.timestamp_add("MICROSECOND", F.unix_micros(text.try_cast("timestamp_ltz")), epoch)
-    return F.when(text.rlike(_OFFSET_AT_END), instant).otherwise(text.try_cast("timestamp_ntz"))
+    zoned = _ZONED.replace("\\", "\\\\")
+    return F.expr(f"CASE WHEN {text} RLIKE '{zoned}' THEN timestampadd(MICROSECOND, "
+                  f"unix_micros(try_cast({text} AS TIMESTAMP_LTZ)), TIMESTAMP_NTZ'1970-01-01 00:00:00') "
+                  f"ELSE try_cast({text} AS TIMESTAMP_NTZ) END")
 
 
 def parse_integer_id(text: Column) -> Column:
@@ -34,48 +36,20 @@ def parse_integer_id(text: Column) -> Column:
     return F.when(digits != "", digits.try_cast("bigint"))
 
 
-def message_time_text(event: Column | str = "event") -> Column:
-    """Time text of a message: ``message_ts`` when set, else ``datetime``.
-
-    The choice is made on the raw text, before parsing, so an unreadable
-    ``message_ts`` does not fall back to ``datetime``.
-    """
-    ev = F.col(event) if isinstance(event, str) else event
-    return F.coalesce(ev["message_ts"], ev["datetime"])
-
-
-def event_time_text(event_type: Column | str = "event_type",
-                    event: Column | str = "event") -> Column:
-    """Time text of any event: the message rule for messages, else ``datetime``."""
-    et = F.col(event_type) if isinstance(event_type, str) else event_type
-    ev = F.col(event) if isinstance(event, str) else event
-    return F.when(et == "message", message_time_text(ev)).otherwise(ev["datetime"])
-
-
-def _utc_time_sql(text: str) -> str:
-    """SQL that reads time text as a UTC ``timestamp_ntz`` with small code.
-
-    Text with an offset is read as an instant and turned into UTC wall time
-    from its epoch microseconds, so the session time zone plays no part;
-    other text is read as UTC wall time directly.  Text Spark cannot read
-    as a timestamp gives null.
-    """
-    off = _OFFSET_AT_END.replace("\\", "\\\\")
-    return (f"CASE WHEN {text} RLIKE '{off}' THEN timestampadd(MICROSECOND, "
-            f"unix_micros(try_cast({text} AS TIMESTAMP_LTZ)), TIMESTAMP_NTZ'1970-01-01 00:00:00') "
-            f"ELSE try_cast({text} AS TIMESTAMP_NTZ) END")
-
-
 _MESSAGE_TEXT_SQL = "coalesce(event.message_ts, event.datetime)"
 _EVENT_TEXT_SQL = ("CASE WHEN event_type = 'message' THEN coalesce(event.message_ts, event.datetime) "
                    "ELSE event.datetime END")
 
 
 def message_time() -> Column:
-    """UTC time of a raw message row (``message_ts``, else ``datetime``)."""
-    return F.expr(_utc_time_sql(_MESSAGE_TEXT_SQL))
+    """UTC time of a raw message row: ``message_ts`` when set, else ``datetime``.
+
+    The choice is made on the raw text, before parsing, so an unreadable
+    ``message_ts`` does not fall back to ``datetime``.
+    """
+    return utc_time(_MESSAGE_TEXT_SQL)
 
 
 def event_time() -> Column:
     """UTC time of any raw event row: the message rule, else ``datetime``."""
-    return F.expr(_utc_time_sql(_EVENT_TEXT_SQL))
+    return utc_time(_EVENT_TEXT_SQL)

@@ -30,3 +30,8 @@ def is_region_id(tz: Column) -> Column:
 def local_wall_time(utc_ts: Column, tz: Column) -> Column:
     """UTC ``timestamp_ntz`` as wall-clock time in a zone, daylight saving included."""
     return F.convert_timezone(F.lit("UTC"), tz, utc_ts)
+
+
+def hour_of(time: str) -> Column:
+    """The hour in which a ``timestamp_ntz`` column lies, whatever the session's time zone."""
+    return F.expr(f"{time} - make_dt_interval(0, 0, minute({time}), extract(SECOND FROM {time}))")

@@ -38,10 +38,11 @@ def normalize_events(events: DataFrame) -> DataFrame:
     )
 
 
-def messages(events: DataFrame) -> DataFrame:
+def messages(events: DataFrame, *extra: str) -> DataFrame:
     """Message rows with a sender, as sender, UTC time and position in radians.
 
-    Columns: ``user_id, message_ts, lat_rad, lon_rad, date``.  Unparseable
+    Columns: ``user_id, message_ts, lat_rad, lon_rad, date`` and ``extra`` ones
+    of the input.  Unparseable
     times stay as null; null and NaN coordinates pass through.
     """
     return (events
@@ -50,7 +51,7 @@ def messages(events: DataFrame) -> DataFrame:
                     message_time().alias("message_ts"),
                     F.radians("lat").alias("lat_rad"),
                     F.radians("lon").alias("lon_rad"),
-                    "date"))
+                    "date", *extra))
 
 
 def event_actors(events: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ def stage_day(raw: DataFrame, day, staging_root: str) -> None:
     without raw rows is left empty.  Other staged days are not touched.
     """
     d = slices.as_date(day)
-    rows = slices.on_day(raw, d).drop("date")
-    replace_partition(rows.select("event", "lat", "lon", "event_type"), staging_root,
+    replace_partition(_staged_columns(slices.on_day(raw, d)), staging_root,
                       "date", d, split_by=["event_type"])
 
 
@@ -29,9 +28,12 @@ def stage_days(raw: DataFrame, first, last, staging_root: str) -> None:
     are untouched.
     """
     days = slices.day_range(first, last)
-    rows = slices.between_days(raw, first, last).select(
-        "event", "lat", "lon", "event_type", "date")
-    replace_partitions(rows, staging_root, "date", days, split_by=["event_type"])
+    replace_partitions(_staged_columns(slices.between_days(raw, first, last)), staging_root, "date", days, split_by=["event_type"])
+
+
+def _staged_columns(raw: DataFrame) -> DataFrame:
+    return raw.select("event", "lat", "lon", "event_type", "date",
+                      raw["event_type"].alias("given_type"))
 
 
 def staged(spark: SparkSession, staging_root: str) -> DataFrame:

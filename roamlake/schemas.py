@@ -33,11 +33,13 @@ RAW_EVENTS = T.StructType([
 ])
 
 # Staged files hold the raw columns except the two partition columns, which
-# live in the directory names date=D/event_type=T.
+# live in the directory names date=D/event_type=T.  A directory name cannot
+# tell empty text from null, so the files keep the type as well.
 STAGED_FILE = T.StructType([
     T.StructField("event", EVENT_PAYLOAD),
     T.StructField("lat", T.DoubleType()),
     T.StructField("lon", T.DoubleType()),
+    T.StructField("given_type", T.StringType()),
 ])
 
 CITIES = T.StructType([

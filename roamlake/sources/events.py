@@ -24,7 +24,8 @@ def read_staged_events(spark: SparkSession, root: str) -> DataFrame:
 
     ``date`` and ``event_type`` come back from the directory names; the
     result has the raw schema, so every raw-event operator applies to it.
-    Filters on ``date`` and ``event_type`` prune directories.
+    Filters on ``date`` and ``event_type`` prune directories.  Rows whose type
+    is null or empty share a directory; their files say which it is.
     """
     schema = T.StructType(schemas.STAGED_FILE.fields + [
         T.StructField("date", T.DateType()),
@@ -32,7 +33,9 @@ def read_staged_events(spark: SparkSession, root: str) -> DataFrame:
     ])
     df = (spark.read.schema(schema).option("basePath", root)
           .parquet(root))
-    return df.select(*[f.name for f in schemas.RAW_EVENTS.fields])
+    unnamed = df.where(F.col("event_type").isNull()).withColumn("event_type", F.col("given_type"))
+    return (df.where(F.col("event_type").isNotNull()).unionByName(unnamed)
+            .select(*[f.name for f in schemas.RAW_EVENTS.fields]))
 
 
 def flat_columns() -> list:

@@ -20,7 +20,8 @@ def staged_stream(spark: SparkSession, staging_root: str, files_per_batch: int =
     path = staging_root if event_type is None else f"{staging_root}/date=*/event_type={event_type}"
     df = (spark.readStream.schema(schema).option("basePath", staging_root)
           .option("maxFilesPerTrigger", files_per_batch).parquet(path))
-    return df.select(*[f.name for f in schemas.RAW_EVENTS.fields])
+    return (df.withColumn("event_type", F.coalesce("event_type", "given_type"))
+            .select(*[f.name for f in schemas.RAW_EVENTS.fields]))
 
 
 def run_to_end(query_builder, checkpoint: str):

@@ -113,10 +113,4 @@ def stream_zone_counts(spark: SparkSession, staging_root: str, cities: DataFrame
     return latest_rows(spark, changelog, out, names)
 
 
-def read_stream_output(spark: SparkSession, out: str, schema: T.StructType,
-                       partitions: list[str]) -> DataFrame:
-    return (spark.read.schema(schema).option("basePath", out).parquet(out)
-            .select(*schema.fieldNames()))
-
-
 LOCATED = schemas.LOCATED_MESSAGES

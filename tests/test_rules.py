@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamlake.functions.geo import great_circle_km
-from roamlake.functions.parsing import parse_integer_id, parse_utc_time
+from roamlake.functions.parsing import parse_integer_id, utc_time
 from roamlake.operators import zones as Z
 from roamlake.operators.cities import validate_cities
 from roamlake.operators.locate import locate_messages
@@ -24,11 +24,14 @@ D = dt.date
 def test_time_text_parsing(spark):
     df = spark.createDataFrame(
         [("2022-02-01 10:00:00",), ("2022-02-01 10:00:00.123456",),
-         ("2022-02-01T20:00:00+10:00",), ("n/a",), ("",), (None,), ("2022-02-30 10:00:00",)],
+         ("2022-02-01T20:00:00+10:00",), ("2022-02-01 20:00:00+10",), ("2022-02-01 20:00:00.5 +1000",),
+         ("2022-02-01 19:00:00 Asia/Tokyo",), ("2022-02-01T10:00:00Z",), ("2022-02-01",),
+         ("n/a",), ("",), (None,), ("2022-02-30 10:00:00",), ("10:00:00",), ("T10:00:00+10:00",)],
         "t string")
-    got = [r[0] for r in df.select(parse_utc_time(F.col("t"))).collect()]
-    assert got == [dt.datetime(2022, 2, 1, 10), dt.datetime(2022, 2, 1, 10, 0, 0, 123456),
-                   dt.datetime(2022, 2, 1, 10), None, None, None, None]
+    got = [r[0] for r in df.select(utc_time("t")).collect()]
+    ten = dt.datetime(2022, 2, 1, 10)
+    assert got == [ten, dt.datetime(2022, 2, 1, 10, 0, 0, 123456), ten, ten,
+                   dt.datetime(2022, 2, 1, 10, 0, 0, 500000), ten, ten, dt.datetime(2022, 2, 1)] + [None] * 6
 
 
 def test_integer_ids(spark):
