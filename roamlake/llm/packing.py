@@ -117,44 +117,39 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, limit: int,
 def plan_packing(counts: dict[int, int], limit: int) -> list[tuple[int, int, int, int, int]]:
     """Best-fit sequences for ``counts[length]`` pieces of each length.
 
-    Works in rounds.  All waiting lengths, longest first, look up the smallest
-    gap that holds them; where several want the same gap the longest wins, and
-    a sequence takes one piece a round.  Then the gaps are updated and the
-    next round starts; pieces that no gap holds open new sequences.  Pieces of
-    equal length, and sequences of equal gap, are handled as one entry with a
-    count, so the work depends on ``limit`` and not on the number of pieces.
+    The longest pieces come first; each goes to the smallest gap that holds
+    it, and opens a sequence only if none does.  Since a filled gap is smaller
+    still, a sequence takes all pieces of one length that it can before the
+    next one is touched.  Pieces of equal length, and sequences of equal gap,
+    are therefore placed at once, and the work depends on ``limit`` and not on
+    the number of pieces.
     Returns entries ``(length, first, last, sequence of the first, offset)``.
     """
-    left = dict(sorted(counts.items(), reverse=True))
-    numbered = dict.fromkeys(left, 0)
     gaps: list[tuple[int, int, int]] = []     # gap, first sequence, sequences
     sequences, plan = 0, []
-    while left:
-        need = -(-sum(length * n for length, n in left.items()) // limit)
-        room = sum(gap * n for gap, _, n in gaps if gap >= min(left))
-        if not gaps or room < min(left) or gaps[-1][0] < min(left):
-            gaps.append((limit, sequences, need))
-            sequences += need
-        waiting, updated = {}, []
-        for length, count in left.items():
+    for length in sorted(counts, reverse=True):
+        count, number = counts[length], 0
+        while count:
             at = bisect_left(gaps, (length,))
-            while count and at < len(gaps):
-                gap, first, n = gaps[at]
-                taken = min(n, count)
-                number = numbered[length]
-                plan.append((length, number, number + taken - 1, first, limit - gap))
-                numbered[length] += taken
-                count -= taken
-                if gap > length:
-                    insort(updated, (gap - length, first, taken))
-                if taken < n:
-                    gaps[at] = (gap, first + taken, n - taken)
-                else:
-                    del gaps[at]
-            if count:
-                waiting[length] = count
-        gaps = sorted(gaps + updated)
-        left = waiting
+            if at == len(gaps):
+                new = -(-count // (limit // length))
+                gaps.append((limit, sequences, new))
+                sequences += new
+            gap, first, n = gaps.pop(at)
+            each = gap // length
+            full = min(n, count // each)
+            rest = count - full * each if full < n else 0
+            for taken, many in ((each, full), (rest, min(rest, 1))):
+                if not many:
+                    continue
+                for place in range(taken):
+                    plan.append((length, number, number + many - 1, first, limit - gap + place * length))
+                    number += many
+                if gap > taken * length:
+                    insort(gaps, (gap - taken * length, first, many))
+                first, n, count = first + many, n - many, count - taken * many
+            if n:
+                insort(gaps, (gap, first, n))
     return plan
 
 
