@@ -19,8 +19,9 @@ SPEAKERS = {
     "user": ("user", "human", "customer", "question", "q", "me"),
     "assistant": ("assistant", "ai", "bot", "model", "answer", "agent", "a"),
 }
-MARKER = re.compile(r"^\s*[\[<(*#>]*\s*(%s)\s*(?:[\])>*]+\s*:?|:)[\s*]*" % "|".join(
-    name for names in SPEAKERS.values() for name in names), re.IGNORECASE)
+# A name in brackets or bold, or with a colon; "A) Paris" is an option of a question.
+MARKER = re.compile(r"^[\s#>]*(?:[\[<]+\s*({0})\s*[\]>]+\s*:?|\*+\s*({0})\s*(?::\s*\*+|\*+\s*:?)|({0})\s*:)[ \t]*"
+                    .format("|".join(name for names in SPEAKERS.values() for name in names)), re.IGNORECASE)
 ROLE_OF = {name: role for role, names in enumerate(SPEAKERS.values()) for name in names}
 
 LONG_LINE = 120                 # characters
@@ -35,7 +36,7 @@ def observed(text: str | None) -> tuple[list[str], list[int]]:
             gap = 1
             continue
         marker = MARKER.match(line)
-        role = ROLE_OF[marker[1].lower()] + 1 if marker else 0
+        role = ROLE_OF[marker[marker.lastindex].lower()] + 1 if marker else 0
         lines.append(line)
         symbols.append(role * 8 + gap * 4 + line.rstrip().endswith("?") * 2 + (len(line) > LONG_LINE))
         gap = 0
@@ -99,16 +100,28 @@ def learn_roles(labelled: DataFrame, text_column: str = "text",
 
 
 def turns_of(text: str | None, model: RoleModel) -> tuple[list[dict], list[int]]:
-    """A transcript's turns (role and text without its marker) and its lines' states."""
-    lines, symbols = observed(text)
+    """A transcript's turns (role and text without its marker) and its lines' states.
+
+    Indentation and blank lines inside a turn stay.  A marker goes only from a
+    turn's first line, and only if it names the turn's role.
+    """
+    _, symbols = observed(text)
     states = model.states(symbols)
     turns: list[dict] = []
-    for line, state in zip(lines, states):
-        role = ROLES[state // 2]
-        if state % 2 and turns and turns[-1]["role"] == role:
-            turns[-1]["text"] += "\n" + line.strip()
+    coming = iter(zip(states, symbols))
+    for line in (text or "").split("\n"):
+        if not line.strip():
+            if turns:
+                turns[-1]["text"] += "\n" + line
+            continue
+        state, symbol = next(coming)
+        role = state // 2
+        if state % 2 and turns and turns[-1]["role"] == ROLES[role]:
+            turns[-1]["text"] += "\n" + line
         else:
-            turns.append({"role": role, "text": MARKER.sub("", line).strip()})
+            turns.append({"role": ROLES[role], "text": MARKER.sub("", line) if symbol // 8 == role + 1 else line})
+    for turn in turns:
+        turn["text"] = turn["text"].rstrip()
     return turns, states
 
 
@@ -128,6 +141,9 @@ def parse_transcripts(transcripts: DataFrame, model: RoleModel, text_column: str
 
 
 def rendered(turns: Column) -> Column:
-    """Turns in canonical form: a role header, the text and an end mark for each."""
+    """Turns in canonical form: a role header, the text and an end mark for each.
+
+    A ``<|`` in a text is written ``<||``, so that no text can pass for a mark.
+    """
     return F.array_join(F.transform(turns, lambda t: F.concat(
-        F.lit("<|"), t["role"], F.lit("|>\n"), t["text"], F.lit("\n<|end|>"))), "\n")
+        F.lit("<|"), t["role"], F.lit("|>\n"), F.replace(t["text"], F.lit("<|"), F.lit("<||")), F.lit("\n<|end|>"))), "\n")
