@@ -24,8 +24,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents without a clear language."""
-    return identify_languages(docs, learn_languages(docs)).where("not ambiguous").select(docs.columns)
+    """Drop the documents without a clear language; without any language label, all stay."""
+    codes = learn_languages(docs)
+    if not codes.languages:
+        return docs
+    return identify_languages(docs, codes).where("not ambiguous").select(docs.columns)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

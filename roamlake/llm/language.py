@@ -126,8 +126,10 @@ def learn_languages(labelled: DataFrame, text_column: str = "text",
     for label, bucket, n in rows:
         counts[number[label], bucket] += n
     shares = counts / counts.sum(axis=1, keepdims=True)
-    every = range(1, 1 << max(len(languages) - 1, 0))
-    splits = random.Random(0).sample(every, min(CODE_BITS, len(every)))
+    every = (1 << (len(languages) - 1)) - 1
+    draw, splits = random.Random(0), {}
+    while len(splits) < min(CODE_BITS, every):
+        splits[draw.randint(1, every)] = True
     code = np.array([[1 if split >> i & 1 else -1 for split in splits]
                      for i in range(len(languages))], np.float64).reshape(len(languages), len(splits))
     ones, zeros = np.maximum(code, 0), np.maximum(-code, 0)

@@ -103,8 +103,8 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """Whether a document is kept from training: a quarter of them, by id."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Whether a document is kept from training: a quarter of them, by id; never one without an id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def identify_document_languages(spark: SparkSession, folder: str) -> DataFrame:
