@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from roamlake.catalog.social import pair_last_positions_day
 from roamlake.functions.timezones import hour_of
 from roamlake.plans.staging import stage_day, stage_days, staged
