@@ -10,6 +10,7 @@ partner.  Those are compared whole, and their links join into components.
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from roamlake.llm.parts import slices, whole_groups
 from roamlake.llm.shingles import MIX, mixed, shingle_sets
 from roamlake.llm.support import stored
 from roamlake.operators.social import connected_components
+from roamlake.settings import over_all_tasks
 
 SHINGLE = 5             # words in a shingle
 PART, WHOLE = 3, 4      # linked sets share at least this fraction of their union
@@ -32,7 +34,7 @@ LEAF = 32               # entries of a node of the tree
 BLOCK = 1024            # most sets of a block; two blocks are compared in one task
 BLOCK_ITEMS = 1 << 21   # most items of a block, unless one set has more
 LONG = 1500             # items of a set from which its count vector says little about other sets
-CLASS = 1.34            # sizes of a class of long sets: linked sets lie in one class or two adjacent ones
+KEY_BITS = 40           # bits of an item that deal sets to groups; items alike in them only add candidates
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
@@ -137,13 +139,15 @@ def shared_parts(items: np.ndarray, order: np.ndarray) -> np.ndarray:
     seventh of their items taken together, a third of either set, and so in no
     more parts.  As with single items, that many parts and one more are enough
     in any common order; parts that hold a frequent item alone come last.  The
-    cut depends on the size class, and a set uses those of its own class and of
-    the next, so that adjacent classes meet.
+    cut depends on the size class, a power of two.  A set that can be linked
+    with one of the next class uses that cut as well.
     """
-    own = int(math.log(len(items), CLASS))
+    own = len(items).bit_length() - 1
     found = []
     for size_class in (own, own + 1):
-        parts = np.uint64(0.5 * CLASS ** size_class)
+        if PART << size_class > WHOLE * len(items):
+            continue
+        parts = np.uint64(0.85 * 2 ** size_class)
         part = (items >> np.uint64(32)) * parts >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
         alone = np.diff(starts, append=len(items)) == 1
@@ -179,7 +183,8 @@ def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, in
             if len(done) > 1_000_000:
                 done.clear()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(items).view(np.int64)), pa.array(np.concatenate(nodes))],
+                [pa.array((np.concatenate(items) >> np.uint64(64 - KEY_BITS)).view(np.int64)),
+                 pa.array(np.concatenate(nodes))],
                 ["item", "node"])
 
     return docs.select(text_column).mapInArrow(first, "item bigint, node bigint")
@@ -275,43 +280,50 @@ def _filter_bucket(node: Column) -> Column:
     return F.shiftrightunsigned(node, 64 - ORDER_BITS).cast("int")
 
 
-def _chosen_sets(docs: DataFrame, text_column: str, wanted: np.ndarray, fine: bool) -> DataFrame:
-    """The sets whose node falls in a wanted bucket, once for each task that holds them.
+def _chosen_sets(docs: DataFrame, text_column: str, chosen: DataFrame, fine: bool) -> DataFrame:
+    """The sets of the ``chosen`` nodes, once for each task that holds them.
 
-    Columns: ``node, size, counts`` with ``fine`` vectors, else ``node, items``.
-    The filter has one bit for each bucket.  It lets some other sets pass,
-    which the join that follows drops, and spares moving the texts.
+    Columns: ``node, size, counts`` with ``fine`` vectors, else ``node, text``,
+    a compressed text that has the set: it is smaller than the set's hashes.
+    A filter with one bit for each bucket of nodes spares moving the other
+    texts.  It lets some other sets pass, which the join that follows drops.
     """
-    names = ["node", "size", "counts"] if fine else ["node", "items"]
+    names = ["node", "size", "counts"] if fine else ["node", "text"]
+    wanted = np.zeros(1 << ORDER_BITS, bool)
+    wanted[[r[0] for r in chosen.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
+    wanted = np.packbits(wanted)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(wanted).astype(bool)
         done: set[int] = set()
         for batch in (part for every in batches for part in slices(every, 0)):
             nodes, sizes, data = [], [], []
-            for items in shingle_sets(batch.column(0), SHINGLE):
+            for at, items in enumerate(shingle_sets(batch.column(0), SHINGLE)):
                 node = _node(items)
                 if node is not None and node not in done and passes[(node % (1 << 64)) >> (64 - ORDER_BITS)]:
                     done.add(node)
                     nodes.append(node)
                     sizes.append(len(items))
-                    data.append(_counts(items, FINE_GROUPS) if fine else items.tobytes())
+                    data.append(_counts(items, FINE_GROUPS) if fine
+                                else zlib.compress(batch.column(0)[at].as_buffer(), 1))
             columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns if fine else columns[::2], names)
 
     return docs.select(text_column).mapInArrow(
-        choose, "node bigint, size bigint, counts binary" if fine else "node bigint, items binary")
+        choose, "node bigint, size bigint, counts binary" if fine else "node bigint, text binary")
 
 
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by group: links of truly similar sets that join all that are connected."""
     for batch in whole_groups(batches, "group"):
         group, node = (batch.column(c).to_numpy() for c in ("group", "node"))
-        items = batch.column("items")
+        texts = batch.column("text")
         starts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
         pairs = []
         for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
-            sets = [np.frombuffer(items[i].as_buffer(), np.uint64) for i in range(first, last)]
+            whole = pa.array([zlib.decompress(texts[i].as_buffer()) for i in range(first, last)], pa.binary())
+            sets = [items for part in slices(pa.record_batch([whole.cast(pa.string())], ["text"]), 0)
+                    for items in shingle_sets(part.column(0), SHINGLE)]
             pairs += [(int(node[first + a]), int(node[first + b])) for a, b in linked(sets)]
         if pairs:
             src, dst = zip(*pairs)
@@ -361,21 +373,20 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
     nodes = stored(rows.where("node is not null").groupBy("node").agg(
         F.min("_id").alias("least"), F.first("size").alias("size"), F.first("counts").alias("counts")))
 
-    items = _first_items(docs, text_column, frequent).repartition("item")
+    items = over_all_tasks(_first_items(docs, text_column, frequent), "item")
+    # Similar sets share many items: the sets that meet at several items are one group.
     shared = (items.groupBy("item").agg(F.collect_set("node").alias("nodes"))
-              .where(F.size("nodes") > 1).select("item", F.explode("nodes").alias("node")))
+              .where(F.size("nodes") > 1).select(F.sort_array("nodes").alias("nodes")).distinct()
+              .select(F.xxhash64("nodes").alias("item"), F.explode("nodes").alias("node")))
     possible = stored(shared.join(nodes, "node").select("item", "node", "size", "counts")
                       .repartition("item").sortWithinPartitions("item")
                       .mapInArrow(_possible, "src bigint, dst bigint, pair boolean").distinct())
 
-    wanted = np.zeros(1 << ORDER_BITS, bool)
-    ends = possible.where("src <> dst").select(F.explode(F.array("src", "dst")).alias("node"))
-    wanted[[r[0] for r in ends.select(_filter_bucket(F.col("node"))).distinct().collect()]] = True
-    wanted = np.packbits(wanted)
-    vectors = stored(_chosen_sets(docs, text_column, wanted, fine=True).dropDuplicates(["node"]))
+    ends = possible.where("pair and src <> dst").select(F.explode(F.array("src", "dst")).alias("node"))
+    vectors = stored(_chosen_sets(docs, text_column, ends, fine=True).dropDuplicates(["node"]))
     families = stored(_families(stored(_narrowed(possible, vectors)), nodes))
-    # Whole sets are large: they are taken from the texts again rather than stored, and move by node and by group.
-    links = stored(families.join(_chosen_sets(docs, text_column, wanted, fine=False), "node")
+    # Whole sets are large: only texts of the families' sets move, by node and by group.
+    links = stored(families.join(_chosen_sets(docs, text_column, families, fine=False), "node")
                    .dropDuplicates(["group", "node"]).repartition("group").sortWithinPartitions("group")
                    .mapInArrow(_links, "src bigint, dst bigint").distinct())
     labels = connected_components(links, stored)

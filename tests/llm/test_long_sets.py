@@ -24,6 +24,13 @@ def test_linked_long_sets_share_a_part(size):
                 assert np.intersect1d(shared_parts(one, order), shared_parts(other, order)).size
 
 
+def test_long_sets_use_few_parts():
+    random = np.random.default_rng(3)
+    sets = [np.unique(random.integers(0, 1 << 63, size, np.uint64)) for size in range(2048, 8192, 100)]
+    used = sum(len(shared_parts(items, np.zeros(1 << ORDER_BITS))) for items in sets)
+    assert used < 0.55 * sum(map(len, sets))
+
+
 def test_long_texts_link_like_brute_force(spark):
     random = np.random.default_rng(1)
     def words(n):
