@@ -17,7 +17,7 @@ from roamlake.operators.sketches import (distinct_users_per_zone_month, heavy_ch
                                          messages_per_user_day_quantiles)
 from roamlake.plans.locating import located_for_days
 from roamlake.plans.user_mart import city_name_lookup
-from roamlake.settings import MIN_HOME_DAYS
+from roamlake.settings import MIN_HOME_DAYS, fresh_workspace
 
 
 def approx_zone_distinct_users_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,13 +82,20 @@ def home_city_prediction(spark: SparkSession, folder: str, day=None,
     raw = inputs.events(spark, folder)
     cities = inputs.cities(spark, folder)
     d = slices.as_date(day) if day else inputs.report_day(raw)
-    located = with_city_and_time(located_for_days(slices.up_to_day(raw, d), cities,
-                                                  city_only=True))
+    place = fresh_workspace(spark, "home_prediction")
+
+    def kept(rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` computed once: fitting and predicting read them many times."""
+        rows.write.parquet(f"{place}/{name}")
+        return spark.read.parquet(f"{place}/{name}")
+
+    located = kept(with_city_and_time(located_for_days(slices.up_to_day(raw, d), cities, city_only=True))
+                   .select("user_id", "city_id", "date"), "located")
     names = city_name_lookup(cities)
     city_ids = sorted(r[0] for r in names.select("city_id").collect())
-    feats = city_share_features(located, city_ids)
+    feats = kept(city_share_features(located, city_ids), "features")
     cols = [c for c in feats.columns if c != "user_id"]
-    known = home_city(located, d, min_days).select("user_id", "home_city_id")
+    known = kept(home_city(located, d, min_days).select("user_id", "home_city_id"), "homes")
     model = home_city_model(feats, known, cols)
     unknown = feats.join(known, "user_id", "left_anti")
     return (predict_home(model, unknown)

@@ -68,6 +68,12 @@ def test_home_prediction_beats_majority_on_held_out_users(spark, sf001):
     assert acc >= 0.6
 
 
+def test_home_prediction_locates_messages_once(spark, sf001):
+    """What fitting and predicting read again and again is stored, not the raw log."""
+    predicted = insights.home_city_prediction(spark, sf001, min_days=5)
+    assert not [f for f in predicted.inputFiles() if "geo_events" in f]
+
+
 def test_clusters_cover_every_positioned_message(spark, sf0001):
     raw = inputs.events(spark, sf0001)
     got = insights.location_clusters(spark, sf0001, k=6).collect()
