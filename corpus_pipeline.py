@@ -15,8 +15,11 @@ from roamlake.llm.jaccard_join import similarity_components
 from roamlake.llm.language import identify_languages, learn_languages
 from roamlake.llm.packing import pack_pieces, token_pieces
 from roamlake.llm.secret_scan import redact_secrets
+from roamlake.llm.support import stored
 from roamlake.settings import fresh_workspace
 
+ID_BUCKETS = 1 << 22    # values by which ids are told apart without a shuffle; bounds what is broadcast
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the weighed quality rules reject."""
@@ -33,10 +36,17 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the least id of each group of near duplicates, once."""
-    kept = (similarity_components(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_kept")))
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    found = stored(similarity_components(docs).groupBy("doc_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept")))
+    # Texts are large: only those that may go, or whose id is repeated, move to be joined.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(ID_BUCKETS)).alias("_bucket")
+    unsure = F.broadcast(found.where("rows > 1 or not kept").select(bucket).distinct())
+    docs = docs.select("*", bucket)
+    kept = found.where("kept").select(F.col("doc_id").alias("_kept"))
+    some = docs.join(unsure, "_bucket", "left_semi")
+    some = (some.join(kept, some["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
             .dropDuplicates(["doc_id", "text"]))
+    return docs.join(unsure, "_bucket", "left_anti").unionByName(some).drop("_bucket")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

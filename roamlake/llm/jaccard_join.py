@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +31,13 @@ GROUPS = 128            # coordinates of a count vector, a byte each
 FINE_GROUPS = 2048      # coordinates of the vector that is compared for single pairs
 FULL = 255              # stands for this count or more: any part of the set
 LEAF = 32               # entries of a node of the tree
+HELD_EDGES = 1 << 18    # edges that a task holds back to drop repeated ones
 BLOCK = 1024            # most sets of a block; two blocks are compared in one task
 BLOCK_ITEMS = 1 << 21   # most items of a block, unless one set has more
+SLICE = 4 << 20         # bytes of text whose shingles are found at a time
 LONG = 1500             # items of a set from which its count vector says little about other sets
 KEY_BITS = 40           # bits of an item that deal sets to groups; items alike in them only add candidates
+NODE_BITS = 40          # bits of a node that move with an item; nodes alike in them are candidates
 ORDER_BITS = 22         # buckets in which frequent shingles are counted
 FREQUENT = 1 << 18      # most buckets whose counts order the shingles
 
@@ -60,9 +63,30 @@ class CountTree:
             edges = np.arange(0, len(least), LEAF)
             self._levels.append((np.maximum.reduceat(below, edges), np.minimum.reduceat(least, edges)))
 
+    def pairs(self, most: int) -> np.ndarray | None:
+        """The pairs of points that may overlap enough, or None if there are more than ``most``."""
+        found, count = [np.zeros((0, 2), np.int64)], 0
+        for a, b, near in self._near(lambda a, b: False):
+            if a == b:
+                near = np.triu(near)
+            found.append(np.argwhere(near) + [a.start, b.start])
+            count += len(found[-1])
+            if count > most:
+                return None
+        return self._order[np.concatenate(found)]
+
     def with_partner(self) -> np.ndarray:
         """Which points may overlap enough with another one."""
         found = np.zeros(len(self._order), bool)
+        for a, b, near in self._near(lambda a, b: found[a].all() and found[b].all()):
+            found[a] |= near.any(axis=1)
+            found[b] |= near.any(axis=0)
+        result = np.empty(len(found), bool)
+        result[self._order] = found
+        return result
+
+    def _near(self, known: Callable[[slice, slice], bool]) -> Iterator[tuple[slice, slice, np.ndarray]]:
+        """Two runs of points at a time, with which of them may overlap enough; ``known`` ones are passed over."""
         top = len(self._levels) - 1
         waiting = [(top, 0, 0)]
         while waiting:
@@ -70,7 +94,7 @@ class CountTree:
             counts, sizes = self._levels[level]
             a = slice(one * LEAF, (one + 1) * LEAF)
             b = slice(other * LEAF, (other + 1) * LEAF)
-            if not level and found[a].all() and found[b].all():
+            if not level and known(a, b):
                 continue
             bound = np.minimum(counts[a, None], counts[None, b]).sum(axis=2)
             near = overlap_possible(bound, sizes[a, None] + sizes[None, b])
@@ -80,11 +104,7 @@ class CountTree:
             else:
                 if one == other:
                     np.fill_diagonal(near, False)
-                found[a] |= near.any(axis=1)
-                found[b] |= near.any(axis=0)
-        result = np.empty(len(found), bool)
-        result[self._order] = found
-        return result
+                yield a, b, near
 
 
 def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -97,7 +117,7 @@ def _described(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(1 << ORDER_BITS, np.int64)
-        for batch in (part for whole in batches for part in slices(whole, 1)):
+        for batch in (part for whole in batches for part in slices(whole, 1, SLICE)):
             nodes, sizes, counts = [], [], []
             for items in shingle_sets(batch.column(1), SHINGLE):
                 nodes.append(_node(items))
@@ -158,14 +178,17 @@ def shared_parts(items: np.ndarray, order: np.ndarray) -> np.ndarray:
 
 
 def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, int]]) -> DataFrame:
-    """What deals each set to groups, ``item, node``: its first items, rare ones first, or its parts."""
+    """What deals each set to groups: its first items, rare ones first, or its parts.
+
+    Columns: ``item`` and ``short``, the upper bits of the set's node.
+    """
     buckets, seen = (np.array(x, np.int64) for x in (zip(*frequent) if frequent else ((), ())))
 
     def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.zeros(1 << ORDER_BITS, np.int64)
         order[buckets] = seen
         done: set[int] = set()
-        for batch in (part for whole in batches for part in slices(whole, 0)):
+        for batch in (part for whole in batches for part in slices(whole, 0, SLICE)):
             items, nodes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for found in shingle_sets(batch.column(0), SHINGLE):
                 node = _node(found)
@@ -184,39 +207,58 @@ def _first_items(docs: DataFrame, text_column: str, frequent: list[tuple[int, in
                 done.clear()
             yield pa.RecordBatch.from_arrays(
                 [pa.array((np.concatenate(items) >> np.uint64(64 - KEY_BITS)).view(np.int64)),
-                 pa.array(np.concatenate(nodes))],
-                ["item", "node"])
+                 pa.array(np.concatenate(nodes) >> (64 - NODE_BITS))],
+                ["item", "short"])
 
-    return docs.select(text_column).mapInArrow(first, "item bigint, node bigint")
+    return docs.select(text_column).mapInArrow(first, "item bigint, short bigint")
 
 
 def _possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by item: edges that join the sets of a group that may have a partner in it.
 
-    Edges marked ``pair`` are those of small groups: each stands for its own
-    two sets only.  The others hold together sets with a partner among them.
+    Edges marked ``pair`` stand for their own two sets only.  Where a large
+    group has too many of them, others hold together all sets with a partner.
+    Sets meet in many groups, so edges are held back to give each one once.
     """
+    held: dict[bool, list[np.ndarray]] = {True: [], False: []}
     for batch in whole_groups(batches, "item"):
         item, node, size = (batch.column(c).to_numpy() for c in ("item", "node", "size"))
         counts = np.frombuffer(b"".join(batch.column("counts").to_pylist()), np.uint8).reshape(-1, GROUPS)
         counts = np.where(counts == FULL, size[:, None], counts).astype(np.int32)
         starts = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]]))
         lengths = np.diff(np.append(starts, len(item)))
-        edges, chains = [np.zeros((0, 2), np.int64)], [np.zeros((0, 2), np.int64)]
         few = np.repeat(lengths <= LEAF, lengths)
         for step in range(1, min(LEAF, int(lengths.max()))):
             one = np.flatnonzero((item[step:] == item[:-step]) & few[step:])
             bound = np.minimum(counts[one], counts[one + step]).sum(axis=1)
             one = one[overlap_possible(bound, size[one] + size[one + step])]
-            edges.append(np.stack([node[one], node[one + step]], axis=1))
+            held[True].append(np.stack([node[one], node[one + step]], axis=1))
         for at in np.flatnonzero(lengths > LEAF):
             group = slice(starts[at], starts[at] + lengths[at])
-            near = node[group][CountTree(counts[group], size[group]).with_partner()]
-            chains.append(np.stack([np.broadcast_to(near[:1], near.shape), near], axis=1))
-        for found, pair in ((edges, True), (chains, False)):
-            src, dst = np.unique(np.sort(np.concatenate(found), axis=1), axis=0).T
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(src), pa.array(dst), pa.array(np.full(len(src), pair))], ["src", "dst", "pair"])
+            tree = CountTree(counts[group], size[group])
+            pairs = tree.pairs(LEAF * int(lengths[at]))
+            if pairs is None:
+                near = node[group][tree.with_partner()]
+                held[False].append(np.stack([np.broadcast_to(near[:1], near.shape), near], axis=1))
+            else:
+                held[True].append(node[group][pairs])
+        for pair, edges in held.items():
+            if sum(map(len, edges)) > HELD_EDGES:
+                edges[:] = [_distinct(edges)]
+                if len(edges[0]) > HELD_EDGES // 2:
+                    yield _edge_batch(edges.pop(), pair)
+    for pair, edges in held.items():
+        if edges:
+            yield _edge_batch(_distinct(edges), pair)
+
+
+def _distinct(edges: list[np.ndarray]) -> np.ndarray:
+    return np.unique(np.sort(np.concatenate(edges), axis=1), axis=0)
+
+
+def _edge_batch(edges: np.ndarray, pair: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(edges[:, 0]), pa.array(edges[:, 1]), pa.array(np.full(len(edges), pair))], ["src", "dst", "pair"])
 
 
 def _still_possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +338,7 @@ def _chosen_sets(docs: DataFrame, text_column: str, chosen: DataFrame, fine: boo
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passes = np.unpackbits(wanted).astype(bool)
         done: set[int] = set()
-        for batch in (part for every in batches for part in slices(every, 0)):
+        for batch in (part for every in batches for part in slices(every, 0, SLICE)):
             nodes, sizes, data = [], [], []
             for at, items in enumerate(shingle_sets(batch.column(0), SHINGLE)):
                 node = _node(items)
@@ -322,7 +364,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = []
         for first, last in zip(starts.tolist(), [*starts[1:].tolist(), len(group)]):
             whole = pa.array([zlib.decompress(texts[i].as_buffer()) for i in range(first, last)], pa.binary())
-            sets = [items for part in slices(pa.record_batch([whole.cast(pa.string())], ["text"]), 0)
+            sets = [items for part in slices(pa.record_batch([whole.cast(pa.string())], ["text"]), 0, SLICE)
                     for items in shingle_sets(part.column(0), SHINGLE)]
             pairs += [(int(node[first + a]), int(node[first + b])) for a, b in linked(sets)]
         if pairs:
@@ -375,11 +417,18 @@ def similarity_components(docs: DataFrame, id_column: str = "doc_id",
 
     items = over_all_tasks(_first_items(docs, text_column, frequent), "item")
     # Similar sets share many items: the sets that meet at several items are one group.
-    shared = (items.groupBy("item").agg(F.collect_set("node").alias("nodes"))
+    shared = (items.groupBy("item").agg(F.collect_set("short").alias("nodes"))
               .where(F.size("nodes") > 1).select(F.sort_array("nodes").alias("nodes")).distinct()
-              .select(F.xxhash64("nodes").alias("item"), F.explode("nodes").alias("node")))
-    possible = stored(shared.join(nodes, "node").select("item", "node", "size", "counts")
-                      .repartition("item").sortWithinPartitions("item")
+              .select(F.xxhash64("nodes").alias("item"), "nodes"))
+    # Small groups with the same first set share most pairs: one task takes them and gives each pair once.
+    shared = shared.select("item", F.when(F.size("nodes") <= LEAF, F.col("nodes")[0]).otherwise(F.col("item"))
+                           .alias("place"), F.explode("nodes").alias("short"))
+    short = nodes.withColumn("short", F.shiftright("node", 64 - NODE_BITS))
+    alike = short.groupBy("short").count().where("count > 1").select(
+        F.col("short").alias("item"), F.col("short").alias("place"), "short")
+    possible = stored(shared.union(alike).join(short, "short")
+                      .select("place", "item", "node", "size", "counts")
+                      .repartition("place").sortWithinPartitions("item")
                       .mapInArrow(_possible, "src bigint, dst bigint, pair boolean").distinct())
 
     ends = possible.where("pair and src <> dst").select(F.explode(F.array("src", "dst")).alias("node"))

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 SLICE_BYTES = 16 << 20
 
 
-def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows of about ``SLICE_BYTES`` of text; longer texts come alone."""
+def slices(batch: pa.RecordBatch, text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows of about ``size`` bytes of text; longer texts come alone."""
     sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-    runs = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+    runs = np.cumsum(sizes, dtype=np.int64) // size
     edges = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), batch.num_rows]
     for first, last in zip(edges, edges[1:]):
         if last > first:

@@ -1,9 +1,12 @@
 """The similarity join on long texts, which are dealt to groups by equal parts.  All texts are made up."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roamlake.llm.jaccard_join import LONG, ORDER_BITS, shared_parts, similarity_components
+from corpus_pipeline import keep_distinct
+from roamlake.llm.jaccard_join import (GROUPS, LONG, ORDER_BITS, _possible, shared_parts,
+                                       similarity_components)
 from roamlake.llm.secret_scan import find_secrets
 
 
@@ -60,3 +63,21 @@ def test_many_secrets_in_one_text_take_little_time(spark):
     docs = spark.createDataFrame([(1, "0123456789abcdef " * 20_000)], "doc_id int, text string")
     spans = find_secrets(docs).first().secrets
     assert [s.start for s in spans] == [17 * i for i in range(20_000)]
+
+
+def test_sets_that_meet_in_many_groups_are_paired_once():
+    rows = pa.table({"item": np.repeat(np.arange(500), 3), "node": np.tile([1, 2, 3], 500),
+                     "size": np.full(1500, GROUPS), "counts": pa.array([b"\x01" * GROUPS] * 1500)})
+    found = pa.Table.from_batches(_possible(iter(rows.to_batches(max_chunksize=100)))).to_pylist()
+    assert [(r["src"], r["dst"], r["pair"]) for r in found] == [(1, 2, True), (1, 3, True), (2, 3, True)]
+
+
+def test_only_documents_that_may_go_are_joined(spark):
+    same = "one two three four five six seven"
+    rows = [(1, same), (2, same), (3, "a text of its own"), (4, "twice"), (4, "twice"), (4, "another text"),
+            (None, "no id"), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = keep_distinct(spark, docs, "")
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, {*rows} - {(2, same)}))
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "broadcast" in plan
